@@ -91,10 +91,19 @@ def exact_quantiles(df: DataFrame, group_cols: list, value_col: str, probs: list
 
     Returns (group..., ``p``, ``q``) with one row per group and probability.
     Nothing is held in memory per group: the order statistics are found by
-    joining the ranked distinct values to the wanted positions, a table of
-    (groups x probabilities) rows that is broadcast.
+    joining the ranked distinct values to the wanted positions.
     """
     ranked = ranked_values(df, group_cols, value_col, num_partitions)
+    return quantiles_from_ranked(ranked, group_cols, value_col, probs)
+
+
+def quantiles_from_ranked(ranked: DataFrame, group_cols: list, value_col: str,
+                          probs: list) -> DataFrame:
+    """Exact quantiles from the output of ``ranked_values``.
+
+    The wanted positions form a table of (groups x probabilities) rows, a
+    size set by the caller, so it is broadcast to the ranked values.
+    """
     g = _cols(group_cols)
     g_comma = g + ", " if group_cols else ""
     probs_sql = ", ".join(f"CAST({float(p)!r} AS DOUBLE)" for p in probs)
@@ -104,8 +113,9 @@ def exact_quantiles(df: DataFrame, group_cols: list, value_col: str, probs: list
     qg = ", ".join(f"q.{ident(c)}" for c in group_cols)
     qg_comma = qg + ", " if group_cols else ""
     v = f"CAST(r.{ident(value_col)} AS DOUBLE)"
-    return df.sparkSession.sql(f"""
-        WITH sizes AS (SELECT {g_comma}sum(cnt) AS n FROM {{ranked}} {'GROUP BY ' + g if group_cols else ''}),
+    group_by = f"GROUP BY {g}" if group_cols else ""
+    return ranked.sparkSession.sql(f"""
+        WITH sizes AS (SELECT {g_comma}sum(cnt) AS n FROM {{ranked}} {group_by}),
         pos AS (SELECT {g_comma}p, p * (n - 1) AS pos
                 FROM sizes LATERAL VIEW explode(array({probs_sql})) e AS p),
         wanted AS (SELECT *, CAST(floor(pos) AS BIGINT) AS lo, CAST(ceil(pos) AS BIGINT) AS hi

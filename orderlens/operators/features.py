@@ -112,11 +112,11 @@ ITEM_PROFILE_SQL = ITEM_TOTALS_SQL + [
     "avg(product_density_g_cm3) AS avg_product_density_g_cm3",
     "avg(product_photos_qty) AS avg_product_photos_qty",
     "CAST(max(product_photos_qty) AS DOUBLE) AS max_product_photos_qty",
-    "avg(CASE WHEN product_weight_category = 'Heavy' THEN 1.0 ELSE 0.0 END)"
+    "avg(CASE WHEN product_weight_category = 'Heavy' THEN 1.0D ELSE 0.0D END)"
     " AS heavy_product_ratio",
-    "avg(CASE WHEN product_dimension_category = 'Large' THEN 1.0 ELSE 0.0 END)"
+    "avg(CASE WHEN product_dimension_category = 'Large' THEN 1.0D ELSE 0.0D END)"
     " AS large_product_ratio",
-    "avg(CASE WHEN shipping_size_class = 'Oversized' THEN 1.0 ELSE 0.0 END)"
+    "avg(CASE WHEN shipping_size_class = 'Oversized' THEN 1.0D ELSE 0.0D END)"
     " AS oversized_product_ratio",
 ]
 

@@ -40,12 +40,32 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """The storage location of a table: its own if registered, else under its database."""
+    name = qualified(database, table)
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+        found = rows.select("data_type").first()
+        if found and found[0]:
+            return found[0]
+    base = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    return f"{base}/{table}"
+
+
 def table_overwrite(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Replace a table with ``df`` and return the stored table, read back."""
+    """Replace a table with ``df`` and return the stored table, read back.
+
+    The table is written at an explicit location under its database, so a
+    rerun replaces the files even when the catalog of a new session has not
+    seen the table before.
+    """
     spark = df.sparkSession
     ensure_database(spark, database)
     name = qualified(database, table)
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    location = table_location(spark, database, table)
+    (df.write.mode("overwrite").format("parquet").option("path", location)
+     .saveAsTable(name))
+    spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 
 
