@@ -1,7 +1,7 @@
 """Profiling and feature-screening jobs over the feature and clean tables.
 
-Jobs that read the clean table in several passes checkpoint it first, so the
-passes start from stored rows instead of re-running the feature build.
+The feature and clean tables come stored from ``plans.tables``, so jobs that
+read them in several passes start from stored rows.
 """
 
 from __future__ import annotations
@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import profiling, screening
-from orderlens.operators.cleaning import clean_features
-from orderlens.plans.materialize import reusable
 from orderlens.plans.tables import clean_table, feature_table
 
 
@@ -31,17 +29,17 @@ def complete_case_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = reusable(clean_table(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     return profiling.box_stats(clean, _numeric(clean))
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = reusable(clean_table(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     return profiling.approx_box_stats(clean, _numeric(clean))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = reusable(clean_table(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     return profiling.describe_columns(clean, _numeric(clean))
 
 
@@ -50,8 +48,8 @@ def top_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = reusable(feature_table(spark, data_dir))
-    return profiling.score_distribution(features, clean_features(features))
+    return profiling.score_distribution(feature_table(spark, data_dir),
+                                        clean_table(spark, data_dir))
 
 
 def pearson_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,25 +58,25 @@ def pearson_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spearman_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = reusable(clean_table(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     return screening.spearman_screen(clean, _numeric(clean))
 
 
 def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = reusable(clean_table(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     return screening.correlation_report(clean, _numeric(clean))
 
 
 def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.contingency_table(reusable(clean_table(spark, data_dir)), "payment_type")
+    return screening.contingency_table(clean_table(spark, data_dir), "payment_type")
 
 
 def chi_square_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.chi_square_screen(reusable(clean_table(spark, data_dir)))
+    return screening.chi_square_screen(clean_table(spark, data_dir))
 
 
 def cramers_v_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screening.cramers_v_screen(reusable(clean_table(spark, data_dir)))
+    return screening.cramers_v_screen(clean_table(spark, data_dir))
 
 
 def anova_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +85,10 @@ def anova_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutual_information_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = reusable(clean_table(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     return screening.mutual_information_screen(clean, _numeric(clean))
 
 
 def feature_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = reusable(clean_table(spark, data_dir))
+    clean = clean_table(spark, data_dir)
     return screening.feature_screening_report(clean, _numeric(clean))
