@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.nulls import ident
+from orderlens.session import shared_dir
 
 SLICE = "_slice"
 
@@ -36,8 +37,8 @@ def prefix_sums(df: DataFrame, group_cols: list, order_cols: list, measures: lis
     of the same group that come earlier in ``order_cols`` order (0 for the first).
 
     ``order_cols`` should be unique within a group; rows with equal order keys
-    are summed in no particular order.  The range exchange is shared by the
-    in-slice sums and the slice totals, so the data is shuffled once by range.
+    are summed in no particular order.  The per-slice totals table has one row
+    per (group, slice), about groups + slices rows; the planner picks the join.
     """
     n = _partitions(df, num_partitions)
     keys = list(group_cols) + list(order_cols)
@@ -57,13 +58,18 @@ def prefix_sums(df: DataFrame, group_cols: list, order_cols: list, measures: lis
     on = " AND ".join([f"l.{ident(c)} <=> o.{ident(c)}" for c in group_cols]
                       + [f"l.{SLICE} = o.{SLICE}"])
     sliced = df.repartitionByRange(n, *keys).withColumn(SLICE, F.spark_partition_id())
+    # Slice numbers come from sampled range bounds; storing the sliced rows once
+    # makes the in-slice sums and the slice totals see the same slices.
+    shared_dir(df.sparkSession)
+    local = df.sparkSession.sql(f"SELECT *, {local} FROM {{sliced}}", sliced=sliced)
+    local = local.checkpoint(eager=True)
     return df.sparkSession.sql(f"""
-        WITH local AS (SELECT *, {local} FROM {{sliced}}),
-        totals AS (SELECT {g_comma}{SLICE}, {totals} FROM {{sliced}} GROUP BY {g_comma}{SLICE}),
+        WITH totals AS (SELECT {g_comma}{SLICE}, {totals} FROM {{local}}
+                        GROUP BY {g_comma}{SLICE}),
         offsets AS (SELECT {g_comma}{SLICE}, {offsets} FROM totals)
         SELECT {', '.join('l.' + ident(c) for c in df.columns)}, {outs}
-        FROM local l JOIN offsets o ON {on}
-    """, sliced=sliced)
+        FROM {{local}} l JOIN offsets o ON {on}
+    """, local=local)
 
 
 def value_counts(df: DataFrame, group_cols: list, value_col: str) -> DataFrame:
