@@ -235,28 +235,37 @@ def with_target_encoding(df: DataFrame, table: DataFrame, col: str = TARGET_ENCO
 
 
 def assemble_features(df: DataFrame, numeric: list, levels: DataFrame, key: str = KEY,
-                      encoded: str = "city_encoded", keep=()) -> DataFrame:
+                      encoded: str = "city_encoded", keep=(),
+                      columns=ONE_HOT_COLUMNS) -> DataFrame:
     """(key, keep..., features): numeric columns in order, then the one-hot indicators
     by position (1.0 or 0.0), then the encoded city from column ``encoded``.
 
-    The indicator width is the number of training levels, read from the level
-    table (one row), so every row has the same length.
+    The level table becomes one row (a level-to-position map and the indicator
+    count) broadcast to every task, so rows are encoded where they are, with
+    no shuffle; every row has the same length.
     """
-    positions = one_hot_positions(df, levels, key=key)
     k = ident(key)
     nums = ", ".join(f"CAST(d.{ident(c)} AS DOUBLE)" for c in numeric)
     keep_sql = "".join(f"d.{ident(c)}, " for c in keep)
+    lookups = ", ".join(
+        f"CASE WHEN d.{ident(c)} IS NULL THEN NULL ELSE "
+        f"try_element_at(v.vocab, concat({sql_str(c)}, '=', d.{ident(c)})) END"
+        for c in columns)
     return _sql(df, f"""
-        WITH width AS (SELECT count(1) AS n_ind FROM {{levels}})
-        SELECT /*+ BROADCAST(w) */ d.{k}, {keep_sql}
-               concat(array({nums}),
-                      CASE WHEN w.n_ind > 0 THEN
-                          transform(sequence(1, CAST(w.n_ind AS INT)),
-                                    i -> CASE WHEN array_contains(p.positions, i) THEN 1.0D
-                                              ELSE 0.0D END)
+        WITH v AS (SELECT map_from_entries(collect_list(
+                              struct(concat(column_name, '=', level), position))) AS vocab,
+                          CAST(count(1) AS INT) AS n_ind
+                   FROM {{levels}})
+        SELECT {keep_sql.replace("d.", "e.")}e.{k},
+               concat(e.numbers,
+                      CASE WHEN e.n_ind > 0 THEN
+                          transform(sequence(1, e.n_ind),
+                                    i -> CASE WHEN array_contains(e.set_positions, i)
+                                              THEN 1.0D ELSE 0.0D END)
                       ELSE CAST(array() AS ARRAY<DOUBLE>) END,
-                      array(CAST(d.{ident(encoded)} AS DOUBLE))) AS features
-        FROM {{d}} d
-        JOIN {{positions}} p ON d.{k} = p.{k}
-        CROSS JOIN width w
-    """, d=df, levels=levels, positions=positions)
+                      array(e.city)) AS features
+        FROM (SELECT /*+ BROADCAST(v) */ {keep_sql}d.{k}, array({nums}) AS numbers,
+                     array({lookups}) AS set_positions, v.n_ind,
+                     CAST(d.{ident(encoded)} AS DOUBLE) AS city
+              FROM {{d}} d CROSS JOIN v) e
+    """, d=df, levels=levels)
