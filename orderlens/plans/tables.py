@@ -4,8 +4,8 @@ Each job reads the landing tables under ``data_dir`` (one Parquet table per
 landing file name) and derives what it needs from them, so its work grows
 with the data.
 
-The feature and clean tables feed most jobs.  Within one Spark application
-they are built once per landing directory and stored as Parquet in the
+The feature table feeds most jobs.  Within one Spark application it is
+built once per landing directory and stored as Parquet in the
 shared folder (``spark.checkpoint.dir``); later jobs read the stored files,
 which also cuts the long lineage.  The stored copy is keyed by the landing
 directory and the exact list of its input files, so newly landed files lead
@@ -71,6 +71,6 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 52-column clean feature table (stored once per application and input)."""
-    return stored_table(spark, "order-features-clean", data_dir,
-                        lambda: clean_features(feature_table(spark, data_dir)))
+    """The 52-column clean feature table: a filter and projection over the stored
+    feature table, so its missing-value filter is pushed into the Parquet scan."""
+    return clean_features(feature_table(spark, data_dir))
