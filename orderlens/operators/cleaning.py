@@ -65,3 +65,21 @@ def clean_features(features: DataFrame) -> DataFrame:
     return complete.selectExpr(
         *[f"CAST(bround({SCORE}) AS INT) AS {SCORE}" if c == SCORE else ident(c) for c in cols],
         f"{sentiment_sql(f'CAST(bround({SCORE}) AS INT)')} AS review_sentiment")
+
+
+# Columns that identify an order or record its outcome timeline; they are not
+# model inputs.  The score is the target's source.
+LEAKAGE_COLUMNS = [
+    "order_id", "customer_id", "order_purchase_timestamp", "order_approved_at",
+    "order_delivered_carrier_date", "order_delivered_customer_date",
+    "order_estimated_delivery_date", SCORE,
+]
+
+
+def drop_leakage_columns(clean: DataFrame, keep_key: bool = True) -> DataFrame:
+    """Model input columns: the 36 numeric and 7 text features and the sentiment label.
+
+    ``order_id`` stays as a non-feature key unless ``keep_key`` is off.
+    """
+    drop = [c for c in LEAKAGE_COLUMNS if not (keep_key and c == "order_id")]
+    return clean.drop(*drop)

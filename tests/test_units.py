@@ -195,3 +195,14 @@ def test_p_values_match_closed_forms():
     assert distributions.chi2_sf(x, 6) == pytest.approx(closed)
     assert distributions.t_two_sided_p(2.0, 10) == pytest.approx(0.0733880347707404, rel=1e-9)
     assert distributions.t_two_sided_p(0.0, 5) == pytest.approx(1.0)
+
+
+def test_leakage_columns_leave_features_and_label(spark, sf0001):
+    from orderlens.plans.tables import clean_table
+    from orderlens.operators.profiling import numeric_columns, string_columns
+    model_input = cleaning.drop_leakage_columns(clean_table(spark, sf0001))
+    assert len(numeric_columns(model_input)) == 36
+    assert string_columns(model_input, exclude=("order_id", "review_sentiment")) == [
+        "order_status", "customer_city", "customer_state", "payment_type",
+        "dominant_product_category_english", "most_expensive_product_category_english",
+        "order_season"]
