@@ -191,14 +191,15 @@ def top_category_shares(df: DataFrame, columns=DESCRIPTIVE_STRING_COLUMNS,
     return _sql(long, f"""
         WITH counts AS (SELECT feature, value, count(1) AS orders FROM {{long}}
                         WHERE value IS NOT NULL GROUP BY feature, value),
+        totals AS (SELECT feature, sum(orders) AS non_null FROM counts GROUP BY feature),
         ranked AS (SELECT feature, value, orders,
                           row_number() OVER (PARTITION BY feature
-                                             ORDER BY orders DESC, value ASC) AS rank,
-                          sum(orders) OVER (PARTITION BY feature) AS non_null
-                   FROM counts)
-        SELECT feature, value, CAST(rank AS INT) AS rank, orders,
-               100.0D * orders / non_null AS percent
-        FROM ranked WHERE rank <= {int(k)}
+                                             ORDER BY orders DESC, value ASC) AS rank
+                   FROM counts),
+        top AS (SELECT * FROM ranked WHERE rank <= {int(k)})
+        SELECT /*+ BROADCAST(t) */ top.feature, top.value, CAST(top.rank AS INT) AS rank,
+               top.orders, 100.0D * top.orders / t.non_null AS percent
+        FROM top JOIN totals t ON top.feature = t.feature
     """, long=long)
 
 
