@@ -72,19 +72,24 @@ def prefix_sums(df: DataFrame, group_cols: list, order_cols: list, measures: lis
     """, local=local)
 
 
-def value_counts(df: DataFrame, group_cols: list, value_col: str) -> DataFrame:
-    """Rows per distinct (group, value), NULL values excluded."""
+def value_counts(df: DataFrame, group_cols: list, value_col: str,
+                 weight: str | None = None) -> DataFrame:
+    """Rows per distinct (group, value), NULL values excluded.
+
+    With ``weight`` each input row counts as that many rows (pre-counted input).
+    """
     keys = _cols(list(group_cols) + [value_col])
+    count = f"sum({ident(weight)})" if weight else "count(1)"
     return df.sparkSession.sql(
-        f"SELECT {keys}, count(1) AS cnt FROM {{src}} WHERE {ident(value_col)} IS NOT NULL "
+        f"SELECT {keys}, {count} AS cnt FROM {{src}} WHERE {ident(value_col)} IS NOT NULL "
         f"GROUP BY {keys}", src=df)
 
 
 def ranked_values(df: DataFrame, group_cols: list, value_col: str,
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Distinct (group, value) with ``cnt``, ``below`` (rows with a smaller value
     in the group) and ``mean_rank`` (1-based, ties share the mean of their ranks)."""
-    vc = value_counts(df, group_cols, value_col)
+    vc = value_counts(df, group_cols, value_col, weight)
     ranked = prefix_sums(vc, group_cols, [value_col], ["cnt"], num_partitions)
     return ranked.selectExpr(
         *[ident(c) for c in group_cols], ident(value_col), "cnt", "cnt_before AS below",
