@@ -229,3 +229,29 @@ def test_quality_checks_catch_seeded_faults(spark):
          ("c", "relationships", "k", "p", "k")]).collect()
     assert {(r.check_name, r.failures, r.passed) for r in report} == {
         ("unique", 1, False), ("not_null", 1, False), ("relationships", 2, False)}
+
+
+def test_mutual_information_deciles_match_numpy(spark, sf001):
+    import duckdb
+    from orderlens.plans import analysis_jobs
+    from orderlens.plans.reference_sql import reference_queries
+    con = duckdb.connect()
+    for t in ["raw_customers", "raw_geolocation", "raw_orders", "raw_order_items",
+              "raw_order_payments", "raw_order_reviews", "raw_products", "raw_sellers",
+              "raw_category_translation"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    clean = con.execute(reference_queries()["clean_feature_table"]).df()
+    got = {r.feature: r.mi_score
+           for r in analysis_jobs.mutual_information_screen(spark, sf001).collect()}
+    y = clean["review_sentiment"].to_numpy()
+    for f in ["avg_product_weight_g", "order_shipping_cost", "is_late_order", "order_year"]:
+        x = clean[f].astype(float).to_numpy()
+        edges = np.quantile(x, [0.1 * i for i in range(1, 10)])
+        b = np.array([1 + int((edges < v).sum()) for v in x])
+        n, mi = len(x), 0.0
+        for bv in set(b):
+            for yv in set(y):
+                o = int(((b == bv) & (y == yv)).sum())
+                if o:
+                    mi += o / n * math.log(o * n / ((b == bv).sum() * (y == yv).sum()))
+        assert got[f] == pytest.approx(mi, abs=1e-12)
