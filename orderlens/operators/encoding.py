@@ -40,18 +40,22 @@ def stratified_split(df: DataFrame, label: str = SENTIMENT, key: str = KEY,
     (ties by key) up to round(test_fraction * class rows) go to test.
 
     The rank within a class comes from a range-partitioned running count, so
-    a class holding most rows is still spread over many tasks.
+    a class holding most rows is still spread over many tasks.  Only class, hash
+    and key are ranked; the table itself is filtered by one cut-off per class.
     """
-    hashed = df.selectExpr("*", f"{seeded_hash_sql(key, seed)} AS _h", "1 AS _one")
-    ranked = prefix_sums(hashed, [label], ["_h", key], ["_one"])
-    l = ident(label)
+    l, k, h = ident(label), ident(key), seeded_hash_sql(key, seed)
+    hashed = df.selectExpr(f"{l} AS _cls", f"{k} AS _key", f"{h} AS _h", "1 AS _one")
+    ranked = prefix_sums(hashed, ["_cls"], ["_h", "_key"], ["_one"])
     return _sql(ranked, f"""
-        WITH quotas AS (SELECT {l} AS _cls, round(count(1) * {float(test_fraction)!r}) AS _quota
-                        FROM {{ranked}} GROUP BY {l})
-        SELECT /*+ BROADCAST(q) */ {', '.join('r.' + ident(c) for c in df.columns)},
-               r._one_before < q._quota AS is_test
-        FROM {{ranked}} r JOIN quotas q ON r.{l} <=> q._cls
-    """, ranked=ranked)
+        WITH quotas AS (SELECT _cls, round(count(1) * {float(test_fraction)!r}) AS _quota
+                        FROM {{ranked}} GROUP BY _cls),
+        cuts AS (SELECT r._cls, max(struct(_h, _key)) AS _last
+                 FROM {{ranked}} r JOIN quotas q ON r._cls <=> q._cls
+                 WHERE _one_before < _quota GROUP BY r._cls)
+        SELECT /*+ BROADCAST(c) */ {', '.join('d.' + ident(c) for c in df.columns)},
+               coalesce(struct({h} AS _h, {k} AS _key) <= c._last, false) AS is_test
+        FROM {{source}} d LEFT JOIN cuts c ON d.{l} <=> c._cls
+    """, ranked=ranked, source=df)
 
 
 def split_summary(split: DataFrame, label: str = SENTIMENT) -> DataFrame:

@@ -101,8 +101,8 @@ DEAREST_CATEGORY_SQL = (
 DOMINANT_CATEGORY_SQL = "mode(product_category_name_english, true)"
 
 ITEM_PROFILE_SQL = ITEM_TOTALS_SQL + [
-    "count(DISTINCT seller_id) AS total_sellers",
-    "count(DISTINCT product_category_name) AS distinct_product_categories",
+    "CAST(size(collect_set(seller_id)) AS BIGINT) AS total_sellers",
+    "CAST(size(collect_set(product_category_name)) AS BIGINT) AS distinct_product_categories",
     f"{DOMINANT_CATEGORY_SQL} AS dominant_product_category_english",
     f"{DEAREST_CATEGORY_SQL} AS most_expensive_product_category_english",
     "avg(product_weight_g) AS avg_product_weight_g",

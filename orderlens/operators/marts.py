@@ -97,7 +97,7 @@ def fct_order_items(items: DataFrame) -> DataFrame:
 # revenue (price + freight where both exist) and mean price.
 ITEM_TOTALS_SQL = [
     "count(1) AS total_order_volume",
-    "count(DISTINCT product_id) AS total_products",
+    "CAST(size(collect_set(product_id)) AS BIGINT) AS total_products",
     "sum(price) AS total_order_value",
     "sum(freight_value) AS order_shipping_cost",
     "sum(price + freight_value) AS total_order_revenue",

@@ -8,8 +8,8 @@ The feature table feeds most jobs.  Within one Spark application it is
 built once per landing directory and stored as Parquet in the
 shared folder (``spark.checkpoint.dir``); later jobs read the stored files,
 which also cuts the long lineage.  The stored copy is keyed by the landing
-directory and the exact list of its input files, so newly landed files lead
-to a rebuild.
+directory and the state of its input files, so newly landed or replaced files
+lead to a rebuild.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators.cleaning import clean_features
 from orderlens.operators.features import order_features
 from orderlens.operators.staging import stage_all
-from orderlens.session import apply_recommended_conf, scratch_path
+from orderlens.session import apply_recommended_conf, join_path, scratch_path
 from orderlens.sources.raw import RAW_TABLES, read_raw_tables
 
 _STORED: dict = {}
@@ -35,10 +35,16 @@ def staged_tables(spark: SparkSession, data_dir: str) -> dict:
 
 
 def input_signature(spark: SparkSession, data_dir: str) -> tuple:
-    """The application, the directory and every input file of the landing tables."""
-    raw = read_raw_tables(spark, data_dir, normalize=False)
-    files = tuple(sorted(f for t in RAW_TABLES for f in raw[t].inputFiles()))
-    return spark.sparkContext.applicationId, data_dir, files
+    """The application, the directory, and a digest of the landing tables' files.
+
+    Path, size and modification time of every file enter the digest, so a file
+    replaced under its old name counts as new.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [join_path(data_dir, f"{t}.parquet") for t in RAW_TABLES])
+    state = files.selectExpr("count(1)", "sum(length)", "max(modificationTime)",
+                             "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return spark.sparkContext.applicationId, data_dir, tuple(state)
 
 
 def stored_table(spark: SparkSession, kind: str, data_dir: str, build) -> DataFrame:

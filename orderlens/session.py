@@ -7,7 +7,6 @@ the settings that are still unset are filled in.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,8 +49,8 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run or a test) is a fresh local folder created and set.
+    It is read from ``spark.checkpoint.dir``.  When the session names none, it
+    lies in the warehouse folder, which executors share as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -63,10 +62,11 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # The context appends a random sub-folder; its parent is ours.
         return current.rstrip("/").rsplit("/", 1)[0]
-    local = tempfile.mkdtemp(prefix="orderlens-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    scratch = f"{warehouse}/_scratch-{spark.sparkContext.applicationId}"
+    spark.conf.set("spark.checkpoint.dir", scratch)
+    spark.sparkContext.setCheckpointDir(scratch)
+    return scratch
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -69,6 +69,21 @@ def table_overwrite(df: DataFrame, database: str, table: str) -> DataFrame:
     return spark.table(name)
 
 
+def table_append(df: DataFrame, database: str, table: str) -> DataFrame:
+    """Add ``df`` to a table and return the whole table.
+
+    Rows are added at the table's location, so earlier ones stay even when the catalog
+    of a new session has not seen the table before; it is then registered.
+    """
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    name, location = qualified(database, table), table_location(spark, database, table)
+    df.write.mode("append").parquet(location)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_sql_literal(location)}")
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name)
+
+
 def _sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
