@@ -176,8 +176,11 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHAR
                   shards: int = 16, seed: int = 0) -> DataFrame:
     """``docs``, same columns, each row as often as ``plan_mix`` takes it.
 
-    Rows are dealt out by output shard and shuffled within it.
+    Rows are dealt out by output shard and shuffled within it.  A shard is spread over as
+    many tasks as the session's shuffle partitions allow.
     """
-    places = plan_mix(docs, weights, share, shards, seed).selectExpr("row", "explode(places) AS place")
-    return (places.repartition(shards, "place.shard").sortWithinPartitions("place.shard", "place.key")
-            .select("row.*"))
+    tasks = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    places = plan_mix(docs, weights, share, shards, seed).selectExpr(
+        "row", "explode(places) AS place").selectExpr(
+        "row", "place.shard", "place.key", f"pmod(place.key, {tasks}) AS part")
+    return places.repartition("shard", "part").sortWithinPartitions("shard", "key").select("row.*")
