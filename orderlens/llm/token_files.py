@@ -24,7 +24,7 @@ from orderlens.llm.tokenizing import encode_texts, load_encoder
 from orderlens.llm.words import text_slices
 
 # Texts go through the tokenizer in slices of about this many bytes.
-ENCODE_BYTES = 16 << 20
+ENCODE_BYTES = 8 << 20
 # Documents are read back in batches of about this many ids.
 READ_IDS = 4 << 20
 NO_DOC_ID = np.iinfo(np.int64).min
