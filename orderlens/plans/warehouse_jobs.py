@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.functions.nulls import sql_str
 from orderlens.operators import marts, quality
 from orderlens.operators.staging import staging_profile
+from orderlens.plans.materialize import reusable
 from orderlens.plans.tables import staged_tables
 from orderlens.session import apply_recommended_conf, join_path
 from orderlens.sources.catalog import (
@@ -100,11 +101,12 @@ def gold_quality_tests(spark: SparkSession, data_dir: str,
                        report_db: str | None = None) -> DataFrame:
     """Run the 35 declared checks over staging and gold; store and return the report.
 
+    The gold tables are stored first, so the checks read rows and do not rebuild them.
     The report is written whether or not checks fail.
     """
     staged = staged_tables(spark, data_dir)
     tables = dict(staged)
-    tables.update(build_gold(spark, staged))
+    tables.update((name, reusable(df)) for name, df in build_gold(spark, staged).items())
     report = quality.quality_report(tables)
     return table_overwrite(report, layer_name("analysis", report_db), "quality_report")
 

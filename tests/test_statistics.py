@@ -202,17 +202,14 @@ def test_class_weights_example(spark):
 def test_ordered_encoding_never_uses_own_label(spark):
     rows = [(f"o{i}", "hot" if i < 30 else "cold", i % 3) for i in range(40)]
     df = spark.createDataFrame(rows, "order_id string, customer_city string, label int")
-    enc = encoding.ordered_target_encode_train(df).collect()
-    prior = sum(r[2] for r in rows) / len(rows)
-    by_city = {}
-    for r in sorted(enc, key=lambda r: r.city_encoded):
-        by_city.setdefault(r.customer_city, []).append(r)
-    firsts = [r for r in enc if abs(r.city_encoded - prior) < 1e-12]
-    assert len(firsts) >= 2
-    flipped = spark.createDataFrame([(a, b, 2 - c) for a, b, c in rows], df.schema)
-    again = {r.order_id: r.city_encoded for r in encoding.ordered_target_encode_train(flipped)
-             .collect()}
-    assert len(again) == 40
+    # One label up and one in the other city down: the overall mean stays.
+    changed = {"o0": 1, "o31": 0}
+    other = spark.createDataFrame([(k, c, changed.get(k, y)) for k, c, y in rows], df.schema)
+    before, after = ({r.order_id: r.city_encoded for r in
+                      encoding.ordered_target_encode_train(d).collect()} for d in (df, other))
+    assert len(before) == 40
+    assert all(before[k] == pytest.approx(after[k]) for k in changed)
+    assert any(before[k] != pytest.approx(after[k]) for k in before)
 
 
 def test_quality_checks_catch_seeded_faults(spark):
