@@ -141,19 +141,6 @@ def quantiles_from_ranked(ranked: DataFrame, group_cols: list, value_col: str,
     """, ranked=ranked)
 
 
-def quantile_columns(quantiles: DataFrame, group_cols: list, names: dict) -> DataFrame:
-    """Pivot (group, p, q) into one row per group with a column per probability.
-
-    ``names`` maps probability to output column name.
-    """
-    g = _cols(group_cols)
-    cols = ", ".join(f"max(CASE WHEN p = CAST({float(p)!r} AS DOUBLE) THEN q END) AS {ident(n)}"
-                     for p, n in names.items())
-    return quantiles.sparkSession.sql(
-        f"SELECT {g + ', ' if group_cols else ''}{cols} FROM {{src}}"
-        f"{' GROUP BY ' + g if group_cols else ''}", src=quantiles)
-
-
 def bin_by_edges_sql(value: str, edges: str) -> str:
     """Right-closed bin number: 1 plus the number of edges strictly below the value."""
     return f"(size(filter({edges}, e -> e < {value})) + 1)"

@@ -104,26 +104,6 @@ def one_hot_levels(train: DataFrame, columns=ONE_HOT_COLUMNS) -> DataFrame:
     """, t=train)
 
 
-def one_hot_positions(df: DataFrame, levels: DataFrame, columns=ONE_HOT_COLUMNS,
-                      key: str = KEY) -> DataFrame:
-    """(key, positions): the indicator positions set for each row.
-
-    A row sets at most one indicator per column, so each list holds at most
-    len(columns) entries; a level unseen in training sets none.
-    """
-    stack = ", ".join(f"{sql_str(c)}, {ident(c)}" for c in columns)
-    k = ident(key)
-    return _sql(df, f"""
-        WITH long AS (SELECT {k}, column_name, value
-                      FROM (SELECT {k}, stack({len(columns)}, {stack}) AS (column_name, value)
-                            FROM {{d}}))
-        SELECT l.{k}, collect_list(v.position) AS positions
-        FROM long l LEFT JOIN {{levels}} v
-             ON l.column_name = v.column_name AND l.value = v.level
-        GROUP BY l.{k}
-    """, d=df, levels=levels)
-
-
 def one_hot_report(test: DataFrame, levels: DataFrame, columns=ONE_HOT_COLUMNS) -> DataFrame:
     """The level table with ``test_rows_set``: test rows carrying each level."""
     stack = ", ".join(f"{sql_str(c)}, {ident(c)}" for c in columns)
@@ -203,11 +183,6 @@ def scaling_statistics(train: DataFrame, columns: list) -> DataFrame:
     """, t=train)
 
 
-def scaled_sql(x: str, mean: str, std: str) -> str:
-    """(x - mean) / std, or only centred when the deviation is 0."""
-    return f"CASE WHEN {std} = 0 THEN {x} - {mean} ELSE ({x} - {mean}) / {std} END"
-
-
 def class_weights(train: DataFrame, label: str = SENTIMENT) -> DataFrame:
     """Balanced weight per class: training rows / (classes * class rows)."""
     l = ident(label)

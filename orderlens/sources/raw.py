@@ -7,7 +7,6 @@ column lists are fixed, so that files are bound to columns by position.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from orderlens.functions.nulls import ident, null_if_token_sql
 from orderlens.session import join_path
@@ -56,11 +55,6 @@ RAW_COLUMNS = {
 RAW_TABLES = list(RAW_COLUMNS)
 
 
-def raw_schema(table: str) -> T.StructType:
-    """All-string schema of a landing table."""
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]])
-
-
 def raw_schema_ddl(table: str) -> str:
     return ", ".join(f"{ident(c)} STRING" for c in RAW_COLUMNS[table])
 
