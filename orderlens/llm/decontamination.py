@@ -7,6 +7,9 @@ windows of an item is a candidate; then the values behind the placeholders are
 compared.  In a copied or re-parameterised item one value stands for one other value
 throughout; slots that change without such a pattern speak against the match.
 
+Names show by their capitals, so a copy in other letter case has another template.
+Windows of the plain words are joined as well, and most of an item's settle the match.
+
 Everything is Spark SQL on column expressions.
 """
 
@@ -52,10 +55,19 @@ def template_words(text: Column, values: bool = False) -> Column:
     return F.array_remove(F.split(plain, r"\s+"), "")
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case, without punctuation."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
 def _windows(words: str, window: int, make) -> Column:
     """``make(start)`` for every window of the array column ``words``."""
     last = F.size(words) - (window - 1)
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), make))
+    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), make)).otherwise(F.array())
+
+
+def _hashes(words: str, window: int) -> Column:
+    return _windows(words, window, lambda i: F.xxhash64(F.slice(words, i, window)))
 
 
 def _is_slot(word: Column) -> Column:
@@ -81,13 +93,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """Documents and the benchmark items they contain.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.
-    An item counts by its distinct windows of ``window`` template words of which at
-    most half are placeholders.  A document contains it if it has at least the share
-    ``threshold`` of them, and the same share of slots keeps to one value per value.
+    An item counts by its distinct windows of ``window`` words.  A document contains
+    it if it has at least the share ``threshold`` of them
+
+    - as plain words, or
+    - as template words, of which at most half are placeholders, and the same share of
+      slots keeps to one value per value.
 
-    Returns distinct ``doc_id``, ``text_key``, ``item_id``, ``share`` (windows found)
-    and ``slot_share`` (1 without slots).  NULL texts, and items too short for a
-    window, match nothing.  Repeated rows give one result.
+    Returns distinct ``doc_id``, ``text_key``, ``item_id``, ``share`` (windows found, in
+    the form that has more) and ``slot_share`` (1 without slots, and for plain words).
+    NULL texts, and items too short for a window, match nothing.  Repeated rows give one
+    result.
     """
     spark = docs.sparkSession
     items = stored(benchmark.selectExpr("item_id", "CAST(text AS STRING) AS text").distinct(),
@@ -95,25 +111,32 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
     shingles = items.select("item_id", template_words(F.col("text")).alias("words")).select(
         "item_id", F.explode(_windows("words", window, lambda i: F.slice("words", i, window)))
         .alias("part")).where(F.size(F.filter("part", _is_slot)) <= window // 2)
-    wanted = stored(shingles.select("item_id", F.xxhash64("part").alias("window")).distinct(),
-                    "item-windows")
+    plain = items.select("item_id", plain_words(F.col("text")).alias("words"))
+    wanted = stored(
+        shingles.select("item_id", F.lit("template").alias("form"), F.xxhash64("part").alias("window"))
+        .unionByName(plain.select("item_id", F.lit("plain").alias("form"),
+                                  F.explode(_hashes("words", window)).alias("window")))
+        .distinct(), "item-windows")
     probe = F.broadcast(wanted) if wanted.count() <= BROADCAST_WINDOWS else wanted
     rows = keyed(docs)
-    found = rows.select("doc_id", "text_key", template_words(F.col("text")).alias("words")).select(
-        "doc_id", "text_key", F.explode(F.array_distinct(_windows(
-            "words", window, lambda i: F.xxhash64(F.slice("words", i, window))))).alias("window"))
-    candidates = stored(spark.sql(
-        f"""SELECT {KEYS}, item_id, n / total AS share FROM (
-                SELECT {KEYS}, item_id, count(DISTINCT window) AS n FROM {{hits}}
-                GROUP BY {KEYS}, item_id)
-            JOIN (SELECT item_id, count(1) AS total FROM {{wanted}} GROUP BY item_id) USING (item_id)
-            WHERE n >= {{threshold}} * total""",
-        hits=found.join(probe, "window"), wanted=wanted, threshold=threshold), "candidates")
+    found = rows.select("doc_id", "text_key", template_words(F.col("text")).alias("words"),
+                        plain_words(F.col("text")).alias("plain")).select(
+        "doc_id", "text_key", F.explode(F.array_distinct(F.concat(
+            _hashes("words", window), _hashes("plain", window)))).alias("window"))
+    matches = stored(spark.sql(
+        f"""SELECT {KEYS}, item_id, max(n / total) AS share, bool_or(form = 'plain') AS verbatim FROM (
+                SELECT {KEYS}, item_id, form, count(DISTINCT window) AS n FROM {{hits}}
+                GROUP BY {KEYS}, item_id, form)
+            JOIN (SELECT item_id, form, count(1) AS total FROM {{wanted}} GROUP BY item_id, form)
+            USING (item_id, form)
+            WHERE n >= {{threshold}} * total GROUP BY {KEYS}, item_id""",
+        hits=found.join(probe, "window"), wanted=wanted, threshold=threshold), "matches")
+    candidates = matches.where("NOT verbatim").drop("verbatim")
     texts = spark.sql(
         f"""SELECT DISTINCT r.doc_id, r.text_key, r.text FROM {{rows}} r
             LEFT SEMI JOIN {{candidates}} c ON r.doc_id <=> c.doc_id AND r.text_key = c.text_key""",
         rows=rows, candidates=candidates)
-    return spark.sql(
+    adapted = spark.sql(
         f"""WITH pairs AS (
                 SELECT c.doc_id, c.text_key, c.item_id, i.value AS item_value, d.value, count(1) AS n
                 FROM {{candidates}} c
@@ -131,6 +154,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
             WHERE coalesce(slot_share, 1D) >= {{threshold}}""",
         candidates=candidates, item_slots=_slots(items, ["item_id"], window),
         doc_slots=_slots(texts, ["doc_id", "text_key"], window), threshold=threshold)
+    return matches.where("verbatim").selectExpr(
+        "doc_id", "text_key", "item_id", "share", "1D AS slot_share").unionByName(adapted)
 
 
 def remove_benchmark_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

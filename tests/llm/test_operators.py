@@ -149,7 +149,7 @@ def test_benchmark_items_with_other_values(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, "too short"), (9, None)], "item_id long, text string")
     found = decontamination.find_benchmark_items(docs, items).collect()
-    assert {(r.doc_id, r.item_id) for r in found} >= {(0, 7), (2, 7)}
+    assert {(r.doc_id, r.item_id) for r in found} >= {(0, 7), (1, 7), (2, 7)}
     assert not {r.doc_id for r in found} & {3, 4, 5, 6}
 
 
