@@ -5,7 +5,9 @@ placeholders, and the other words lose case and punctuation.  Windows of templat
 words are hashed and joined with those of the benchmark.  A document that has most
 windows of an item is a candidate; then the values behind the placeholders are
 compared.  In a copied or re-parameterised item one value stands for one other value
-throughout; slots that change without such a pattern speak against the match.
+throughout; slots that change without such a pattern speak against the match.  A page
+may hold an item several times with different values, so each occurrence is judged on
+its own: the windows that lie about as far apart in the document as in the item.
 
 Names show by their capitals, so a copy in other letter case has another template.
 Windows of the plain words are joined as well, and most of an item's settle the match.
@@ -78,14 +80,14 @@ def _without_values(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w))
 
 
-def _slots(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
-    """One row per placeholder of each window: its place in it and its value."""
+def _placed_windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
+    """Every template window: its place in the text, and the values of its placeholders."""
     words = texts.select(*keys, template_words(F.col("text"), values=True).alias("words"))
-    found = words.select(*keys, F.explode(_windows(
-        "words", window, lambda i: F.slice("words", i, window))).alias("part"))
-    return found.where(F.exists("part", _is_slot)).select(
-        *keys, F.xxhash64(_without_values(F.col("part"))).alias("window"),
-        F.posexplode("part").alias("place", "value")).where(_is_slot(F.col("value")))
+    parts = words.select(*keys, F.size("words").alias("n_words"), F.posexplode(_windows(
+        "words", window, lambda i: F.slice("words", i, window))).alias("place", "part"))
+    return parts.select(
+        *keys, "n_words", "place", F.xxhash64(_without_values(F.col("part"))).alias("window"),
+        F.filter("part", _is_slot).alias("slots")).where(F.size("slots") <= window // 2)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -98,7 +100,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
     - as plain words, or
     - as template words, of which at most half are placeholders, and the same share of
-      slots keeps to one value per value.
+      slots keeps to one value per value.  Both shares must hold in the whole document
+      or in one occurrence, whose windows are shifted against each other by less than
+      half the item's words.
 
     Returns distinct ``doc_id``, ``text_key``, ``item_id``, ``share`` (windows found, in
     the form that has more) and ``slot_share`` (1 without slots, and for plain words).
@@ -137,23 +141,38 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
             LEFT SEMI JOIN {{candidates}} c ON r.doc_id <=> c.doc_id AND r.text_key = c.text_key""",
         rows=rows, candidates=candidates)
     adapted = spark.sql(
-        f"""WITH pairs AS (
-                SELECT c.doc_id, c.text_key, c.item_id, i.value AS item_value, d.value, count(1) AS n
+        f"""WITH aligned AS (
+                SELECT c.doc_id, c.text_key, c.item_id, i.window,
+                       zip_with(i.slots, d.slots, (a, b) -> struct(a AS item_value, b AS value)) AS pairs,
+                       2 * (d.place - i.place) / i.n_words AS shift
                 FROM {{candidates}} c
-                JOIN {{item_slots}} i ON c.item_id = i.item_id
-                JOIN {{doc_slots}} d ON c.doc_id <=> d.doc_id AND c.text_key = d.text_key
-                     AND i.window = d.window AND i.place = d.place
-                GROUP BY ALL),
+                JOIN {{item_windows}} i ON c.item_id = i.item_id
+                JOIN {{doc_windows}} d ON c.doc_id <=> d.doc_id AND c.text_key = d.text_key
+                     AND i.window = d.window),
+            -- Two rows of bands, half a band apart: what one cuts lies whole in the other.
+            placed AS (
+                SELECT {KEYS}, item_id, window, pairs, explode(array(
+                    'all', concat('a', floor(shift)), concat('b', floor(shift + 0.5)))) AS occurrence
+                FROM aligned),
+            whole AS (
+                SELECT {KEYS}, item_id, occurrence, count(DISTINCT window) / any_value(total) AS share
+                FROM placed JOIN (SELECT item_id, count(1) AS total FROM {{wanted}}
+                                  WHERE form = 'template' GROUP BY item_id) USING (item_id)
+                GROUP BY ALL HAVING count(DISTINCT window) >= {{threshold}} * any_value(total)),
             kept AS (
-                SELECT {KEYS}, item_id, sum(most) / sum(n) AS slot_share FROM (
-                    SELECT {KEYS}, item_id, item_value, max(n) AS most, sum(n) AS n FROM pairs
+                SELECT {KEYS}, item_id, occurrence, sum(most) / sum(n) AS slot_share FROM (
+                    SELECT {KEYS}, item_id, occurrence, item_value, max(n) AS most, sum(n) AS n FROM (
+                        SELECT {KEYS}, item_id, occurrence, pair.item_value, pair.value, count(1) AS n
+                        FROM placed LATERAL VIEW explode(pairs) AS pair GROUP BY ALL)
                     GROUP BY ALL)
                 GROUP BY ALL)
-            SELECT c.*, coalesce(slot_share, 1D) AS slot_share FROM {{candidates}} c LEFT JOIN kept k
-            ON c.doc_id <=> k.doc_id AND c.text_key = k.text_key AND c.item_id = k.item_id
-            WHERE coalesce(slot_share, 1D) >= {{threshold}}""",
-        candidates=candidates, item_slots=_slots(items, ["item_id"], window),
-        doc_slots=_slots(texts, ["doc_id", "text_key"], window), threshold=threshold)
+            SELECT w.doc_id, w.text_key, w.item_id, max(share) AS share,
+                   max(coalesce(slot_share, 1D)) AS slot_share
+            FROM whole w LEFT JOIN kept k ON w.doc_id <=> k.doc_id AND w.text_key = k.text_key
+                 AND w.item_id = k.item_id AND w.occurrence = k.occurrence
+            WHERE coalesce(slot_share, 1D) >= {{threshold}} GROUP BY ALL""",
+        candidates=candidates, wanted=wanted, item_windows=_placed_windows(items, ["item_id"], window),
+        doc_windows=_placed_windows(texts, ["doc_id", "text_key"], window), threshold=threshold)
     return matches.where("verbatim").selectExpr(
         "doc_id", "text_key", "item_id", "share", "1D AS slot_share").unionByName(adapted)
 

@@ -153,6 +153,22 @@ def test_benchmark_items_with_other_values(spark):
     assert not {r.doc_id for r in found} & {3, 4, 5, 6}
 
 
+def test_benchmark_items_with_several_fillings(spark):
+    item = ("A farmer named Ostrava sold 35 eggs on market day and kept 12 eggs for the family "
+            "before Ostrava drew 1 2 3 4 5 6 on the old barn")
+    brno = item.replace("Ostrava", "Brno").replace("35", "48")
+    praha = item.replace("Ostrava", "Praha").replace("35", "70").replace("12", "9")
+    names = "Later {} asked the others why {} never told them that {} had sold all of it to {} at last"
+    texts = [brno + ". " + praha + ". Then " + item.replace("35", "36").replace("Ostrava", "Opava"),
+             brno + ". " + " ".join(str(n * n) for n in range(300)),
+             names.format("Brno", "Praha", "Opava", "Zlin")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, names.format(*["Ostrava"] * 4))],
+                                  "item_id long, text string")
+    found = decontamination.find_benchmark_items(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.slot_share) for r in found) == [(0, 7, 1), (1, 7, 1)]
+
+
 def test_token_files_read_back(spark, odd, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = str(tmp_path / "tokens")
