@@ -11,6 +11,7 @@ its own: the windows that lie about as far apart in the document as in the item.
 
 Names show by their capitals, so a copy in other letter case has another template.
 Windows of the plain words are joined as well, and most of an item's settle the match.
+A short item has few windows or none: its plain words must stand in a row.
 
 Everything is Spark SQL on column expressions.
 """
@@ -26,6 +27,11 @@ from orderlens.llm.storage import stored
 WINDOW = 5
 THRESHOLD = 0.8
 
+# Items of up to this many plain words are also looked up as a whole.  The mark keeps
+# the hashes of such runs apart from those of windows.
+RUN = 13
+RUN_MARK = 0
+
 # The benchmark's windows are sent to every executor up to this many (about 30 MB);
 # beyond it a shuffle joins them.
 BROADCAST_WINDOWS = 1_000_000
@@ -68,8 +74,8 @@ def _windows(words: str, window: int, make) -> Column:
     return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), make)).otherwise(F.array())
 
 
-def _hashes(words: str, window: int) -> Column:
-    return _windows(words, window, lambda i: F.xxhash64(F.slice(words, i, window)))
+def _hashes(words: str, window: int, *mark: Column) -> Column:
+    return _windows(words, window, lambda i: F.xxhash64(*mark, F.slice(words, i, window)))
 
 
 def _is_slot(word: Column) -> Column:
@@ -96,7 +102,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.
     An item counts by its distinct windows of ``window`` words.  A document contains
-    it if it has at least the share ``threshold`` of them
+    it if it has all plain words of an item of up to ``RUN`` words in a row, or at least
+    the share ``threshold`` of the windows
 
     - as plain words, or
     - as template words, of which at most half are placeholders, and the same share of
@@ -105,9 +112,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
       half the item's words.
 
     Returns distinct ``doc_id``, ``text_key``, ``item_id``, ``share`` (windows found, in
-    the form that has more) and ``slot_share`` (1 without slots, and for plain words).
-    NULL texts, and items too short for a window, match nothing.  Repeated rows give one
-    result.
+    the form that has more; 1 for a whole short item) and ``slot_share`` (1 without slots,
+    and for plain words).  NULL texts, and items without words, match nothing.  Repeated
+    rows give one result.
     """
     spark = docs.sparkSession
     items = stored(benchmark.selectExpr("item_id", "CAST(text AS STRING) AS text").distinct(),
@@ -116,19 +123,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
         "item_id", F.explode(_windows("words", window, lambda i: F.slice("words", i, window)))
         .alias("part")).where(F.size(F.filter("part", _is_slot)) <= window // 2)
     plain = items.select("item_id", plain_words(F.col("text")).alias("words"))
+    short = plain.withColumn("n", F.size("words")).where(F.col("n").between(1, RUN))
+    sizes = sorted(r.n for r in short.select("n").distinct().collect())
     wanted = stored(
         shingles.select("item_id", F.lit("template").alias("form"), F.xxhash64("part").alias("window"))
         .unionByName(plain.select("item_id", F.lit("plain").alias("form"),
                                   F.explode(_hashes("words", window)).alias("window")))
+        .unionByName(short.select("item_id", F.lit("run").alias("form"),
+                                  F.xxhash64(F.lit(RUN_MARK), "words").alias("window")))
         .distinct(), "item-windows")
     probe = F.broadcast(wanted) if wanted.count() <= BROADCAST_WINDOWS else wanted
     rows = keyed(docs)
     found = rows.select("doc_id", "text_key", template_words(F.col("text")).alias("words"),
                         plain_words(F.col("text")).alias("plain")).select(
         "doc_id", "text_key", F.explode(F.array_distinct(F.concat(
-            _hashes("words", window), _hashes("plain", window)))).alias("window"))
+            _hashes("words", window), _hashes("plain", window),
+            *(_hashes("plain", n, F.lit(RUN_MARK)) for n in sizes)))).alias("window"))
     matches = stored(spark.sql(
-        f"""SELECT {KEYS}, item_id, max(n / total) AS share, bool_or(form = 'plain') AS verbatim FROM (
+        f"""SELECT {KEYS}, item_id, max(n / total) AS share, bool_or(form <> 'template') AS verbatim FROM (
                 SELECT {KEYS}, item_id, form, count(DISTINCT window) AS n FROM {{hits}}
                 GROUP BY {KEYS}, item_id, form)
             JOIN (SELECT item_id, form, count(1) AS total FROM {{wanted}} GROUP BY item_id, form)

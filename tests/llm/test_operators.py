@@ -169,6 +169,17 @@ def test_benchmark_items_with_several_fillings(spark):
     assert sorted((r.doc_id, r.item_id, r.slot_share) for r in found) == [(0, 7, 1), (1, 7, 1)]
 
 
+def test_short_benchmark_items(spark):
+    items = ["What is the capital of France?", "Compute 12 + 7 + 3 + 5.", "Define entropy", "?!", None]
+    texts = ["Geography quiz\nWhat is the capital of France?\nParis", "Then COMPUTE 12 + 7 + 3 + 5. Now",
+             "define  Entropy", "What is the capital city of France? Compute 12 + 7 + 3 + 6. Entropy",
+             "", None]
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
+
+
 def test_token_files_read_back(spark, odd, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = str(tmp_path / "tokens")
