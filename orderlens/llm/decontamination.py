@@ -11,13 +11,16 @@ its own: the windows that lie about as far apart in the document as in the item.
 
 Names show by their capitals, so a copy in other letter case has another template.
 Windows of the plain words are joined as well, and most of an item's settle the match.
-A short item has few windows or none: its plain words must stand in a row.
+A long quote is a match too, whatever share of the item it is: a fixed number of plain
+words in a row, or all words of an item that has fewer.
 
 Everything is Spark SQL on column expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,8 @@ from orderlens.llm.storage import stored
 WINDOW = 5
 THRESHOLD = 0.8
 
-# Items of up to this many plain words are also looked up as a whole.  The mark keeps
-# the hashes of such runs apart from those of windows.
+# So many plain words of an item in a row make a quote.  The mark keeps the hashes of
+# such runs apart from those of windows.
 RUN = 13
 RUN_MARK = 0
 
@@ -102,8 +105,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.
     An item counts by its distinct windows of ``window`` words.  A document contains
-    it if it has all plain words of an item of up to ``RUN`` words in a row, or at least
-    the share ``threshold`` of the windows
+    it if it has ``RUN`` plain words of the item in a row (all, if the item has fewer), or
+    at least the share ``threshold`` of the windows
 
     - as plain words, or
     - as template words, of which at most half are placeholders, and the same share of
@@ -112,7 +115,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
       half the item's words.
 
     Returns distinct ``doc_id``, ``text_key``, ``item_id``, ``share`` (windows found, in
-    the form that has more; 1 for a whole short item) and ``slot_share`` (1 without slots,
+    the form that has more; 1 for an item too short for windows) and ``slot_share`` (1 without slots,
     and for plain words).  NULL texts, and items without words, match nothing.  Repeated
     rows give one result.
     """
@@ -123,15 +126,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
         "item_id", F.explode(_windows("words", window, lambda i: F.slice("words", i, window)))
         .alias("part")).where(F.size(F.filter("part", _is_slot)) <= window // 2)
     plain = items.select("item_id", plain_words(F.col("text")).alias("words"))
-    short = plain.withColumn("n", F.size("words")).where(F.col("n").between(1, RUN))
-    sizes = sorted(r.n for r in short.select("n").distinct().collect())
-    wanted = stored(
-        shingles.select("item_id", F.lit("template").alias("form"), F.xxhash64("part").alias("window"))
-        .unionByName(plain.select("item_id", F.lit("plain").alias("form"),
-                                  F.explode(_hashes("words", window)).alias("window")))
-        .unionByName(short.select("item_id", F.lit("run").alias("form"),
-                                  F.xxhash64(F.lit(RUN_MARK), "words").alias("window")))
-        .distinct(), "item-windows")
+    lengths = plain.select(F.least(F.size("words"), F.lit(RUN)).alias("n")).where("n > 0").distinct()
+    sizes = sorted(r.n for r in lengths.collect())
+    runs = [plain.where(F.size("words") == n if n < RUN else F.size("words") >= n).select(
+        "item_id", F.lit("run").alias("form"),
+        F.explode(_hashes("words", n, F.lit(RUN_MARK))).alias("window")) for n in sizes]
+    wanted = stored(reduce(DataFrame.unionByName, [
+        shingles.select("item_id", F.lit("template").alias("form"), F.xxhash64("part").alias("window")),
+        plain.select("item_id", F.lit("plain").alias("form"),
+                     F.explode(_hashes("words", window)).alias("window")),
+        *runs]).distinct(), "item-windows")
     probe = F.broadcast(wanted) if wanted.count() <= BROADCAST_WINDOWS else wanted
     rows = keyed(docs)
     found = rows.select("doc_id", "text_key", template_words(F.col("text")).alias("words"),
@@ -140,12 +144,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
             _hashes("words", window), _hashes("plain", window),
             *(_hashes("plain", n, F.lit(RUN_MARK)) for n in sizes)))).alias("window"))
     matches = stored(spark.sql(
-        f"""SELECT {KEYS}, item_id, max(n / total) AS share, bool_or(form <> 'template') AS verbatim FROM (
+        f"""SELECT {KEYS}, item_id, coalesce(max(IF(form = 'run', NULL, n / total)), 1D) AS share,
+                   bool_or(form = 'run' OR form = 'plain' AND n >= {{threshold}} * total) AS verbatim
+            FROM (
                 SELECT {KEYS}, item_id, form, count(DISTINCT window) AS n FROM {{hits}}
                 GROUP BY {KEYS}, item_id, form)
             JOIN (SELECT item_id, form, count(1) AS total FROM {{wanted}} GROUP BY item_id, form)
             USING (item_id, form)
-            WHERE n >= {{threshold}} * total GROUP BY {KEYS}, item_id""",
+            GROUP BY {KEYS}, item_id
+            HAVING bool_or(form = 'run' OR n >= {{threshold}} * total)""",
         hits=found.join(probe, "window"), wanted=wanted, threshold=threshold), "matches")
     candidates = matches.where("NOT verbatim").drop("verbatim")
     texts = spark.sql(

@@ -180,6 +180,15 @@ def test_short_benchmark_items(spark):
     assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(0, 0, 1), (1, 1, 1), (2, 2, 1)]
 
 
+def test_quotes_from_benchmark_items(spark):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)]
+    texts = [" ".join(["So:", *words[a:b], "and so on"]) for a, b in ((0, 150), (200, 213), (200, 212))]
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert {r.doc_id: round(r.share * 296) for r in found} == {0: 146, 1: 9}
+
+
 def test_token_files_read_back(spark, odd, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = str(tmp_path / "tokens")
