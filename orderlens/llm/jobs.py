@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import (
-    chat_format, decontamination, mixing, near_duplicates, quality_model, quality_rules,
-    repeated_passages, sharding, token_files, url_rules,
+    chat_format, collocations, decontamination, lexical_search, mixing, near_duplicates,
+    quality_model, quality_rules, repeated_passages, sharding, token_files, url_rules,
+    vector_search,
 )
 from orderlens.session import join_path, scratch_path
 
@@ -95,3 +96,21 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
         os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
     return token_files.read_token_files(spark, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents closest in wording to each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"),
+                                         read_table(spark, data_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.highest_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents")).selectExpr(
+        "lang", "CAST(rank AS LONG) AS rank", "phrase", "a", "l", "r", "n", "score")

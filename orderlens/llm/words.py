@@ -5,8 +5,10 @@ form feed and carriage return.  All six separators are single bytes that never
 occur inside a longer UTF-8 character, so words are found and hashed on the
 bytes of many texts at once, without a Python object per word.
 
-Hashes are 64-bit.  A word's hash is a polynomial over its bytes; a sequence's
-hash is a polynomial over its word hashes; both end in a mixing step.
+Other kinds of words can be asked for by the bytes they are made of.
+
+Hashes are 64-bit.  A word's hash mixes each eight of its bytes with their place
+and adds up the results; a sequence's hash is a polynomial over its word hashes.
 """
 
 from __future__ import annotations
@@ -28,10 +30,9 @@ _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(SEPARATORS)] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_CODES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
+# _FIRST_BYTES[n] keeps the first n bytes of eight.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def mix(h: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -45,18 +46,6 @@ def mix(h: np.ndarray, seed: int = 0) -> np.ndarray:
     return h
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        table = np.multiply.accumulate(steps)
-        if len(table) <= 4 * SLICE_BYTES:
-            _powers[base] = table
-    return table[:n]
-
-
 @dataclass
 class Words:
     """Words of consecutive texts: byte range of each word, and for text ``i``
@@ -81,13 +70,22 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word, by its bytes."""
-        if not len(self.starts):
-            return np.zeros(0, dtype=np.uint64)
-        n = len(self.data)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * _power_table(_BASE, n), out=sums[1:])
-        h = (sums[self.ends] - sums[self.starts]) * _power_table(_BASE_INVERSE, n)[self.starts]
-        return mix(h)
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        lengths = self.ends - self.starts
+        h = mix((eights[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
+                ^ mix(lengths.astype(np.uint64), seed=1))
+        long = np.flatnonzero(lengths > 8)
+        if len(long):
+            more = (lengths[long] - 1) // 8
+            begins = np.cumsum(more) - more
+            place = np.arange(more.sum()) - np.repeat(begins, more) + 1
+            left = np.repeat(lengths[long], more) - 8 * place
+            part = eights[np.repeat(self.starts[long], more) + 8 * place]
+            part = mix((part & _FIRST_BYTES[np.minimum(left, 8)])
+                       ^ mix(place.astype(np.uint64), seed=2))
+            h[long] = mix(h[long] + np.add.reduceat(part, begins))
+        return h
 
     def window_hashes(self, word_hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
         """The hash of the ``size`` words from each word on.  Entries whose
@@ -106,10 +104,19 @@ class Words:
         return left >= size
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
+def bytes_except(signs: bytes) -> np.ndarray:
+    """A table of all bytes but ``signs``, as ``split_words`` takes it."""
+    table = np.ones(256, dtype=bool)
+    table[list(signs)] = False
+    return table
+
+
+def split_words(texts: pa.Array, lower: bool = False, made_of: np.ndarray = _IS_WORD) -> Words:
     """The words of each text; NULL counts as an empty text.
 
-    ``lower`` turns A-Z (no other letters) into lower case first.
+    ``lower`` turns A-Z (no other letters) into lower case first.  ``made_of`` says for
+    each of the 256 bytes whether words hold it; all bytes from 128 on must be alike,
+    so that no character is cut.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[
@@ -120,7 +127,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     bounds = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
-    inside = _IS_WORD[data]
+    inside = made_of[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     stops = inside.copy()
