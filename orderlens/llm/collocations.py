@@ -7,9 +7,9 @@ phrases by adding up windows with a common beginning.
 
 A frequent phrase holds frequent pairs of neighbours only.  So a first pass counts pairs,
 and a window ends early where a pair is rare; the many windows that occur once thus fall
-together before they are shuffled.  The frequent pairs go to the tasks as bits of a hash
-table of fixed size.  When it fills up, some windows stay longer than they need to, and no
-count changes.
+together before they are shuffled.  The frequent pairs and their words go to the tasks as
+bits of a hash table of fixed size.  When it fills up, some windows stay longer than they
+need to, and no count changes.
 """
 
 from __future__ import annotations
@@ -51,30 +51,38 @@ def _words(part: pa.RecordBatch):
     return words, words.hashes(), joined, lang, langs.dictionary
 
 
-def _pair_keys(hashes: np.ndarray, lang: np.ndarray, langs: pa.Array) -> np.ndarray:
-    """A key for each word and the one after it, apart by language."""
+def _tags(hashes: np.ndarray, lang: np.ndarray, langs: pa.Array) -> np.ndarray:
+    """A 32-bit tag for each word of each language."""
     names = split_words(pa.array([f"_{x}" for x in langs.to_pylist()]), made_of=np.ones(256, bool)).hashes()
-    keys = mix(hashes, seed=3) ^ (names[lang] if len(names) else np.uint64(0))
-    keys[:-1] += hashes[1:]
-    return mix(keys)
+    return mix(hashes ^ mix(names)[lang]) >> np.uint64(32)
+
+
+def _pair_keys(tags: np.ndarray) -> np.ndarray:
+    """The tags of each word and the one after it."""
+    keys = tags << np.uint64(32)
+    keys[:-1] |= tags[1:]
+    return keys
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, SLICE_BYTES):
             _, hashes, joined, lang, langs = _words(part)
-            keys = _pair_keys(hashes, lang, langs)[joined]
+            keys = _pair_keys(_tags(hashes, lang, langs))[joined]
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["pair"])
 
 
 def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each place of the hash table; set for all frequent pairs."""
+    """A table of bits: those of all frequent pairs and of their words are set."""
     # Spark's bitmaps count from 1 and hold BLOCK_BITS bits each.
-    blocks = texts.sparkSession.sql(
+    blocks = stored(texts.sparkSession.sql(
         """SELECT bitmap_bucket_number(place) - 1 AS block,
                   bitmap_construct_agg(bitmap_bit_position(place)) AS bits
-           FROM (SELECT (pair & {last}) + 1 AS place FROM {pairs} GROUP BY pair HAVING count(1) >= {least})
-           GROUP BY 1""", pairs=texts.mapInArrow(_pairs, "pair long"), least=least, last=PAIR_BITS - 1)
+           FROM (SELECT ((key ^ shiftrightunsigned(key, 31)) & {last}) + 1 AS place FROM (
+               SELECT explode(array(pair, shiftrightunsigned(pair, 32), pair & 4294967295)) AS key
+               FROM (SELECT pair FROM {pairs} GROUP BY pair HAVING count(1) >= {least})))
+           GROUP BY 1""", pairs=texts.mapInArrow(_pairs, "pair long"), least=least,
+        last=PAIR_BITS - 1), "frequent-pairs")
     table = np.zeros((PAIR_BITS // BLOCK_BITS, BLOCK_BITS // 8), dtype=np.uint8)
     # As many rows as the table has, 8 MB in all.
     for block, bits in blocks.collect():
@@ -82,6 +90,11 @@ def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     return table.reshape(-1)
 
 
+def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = (keys ^ keys >> np.uint64(31)) & np.uint64(8 * len(bits) - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1) == 1
+
+
 def _windows(frequent):
     """Counts of the padded windows of each slice; rows with ``word`` spell a hash out."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,9 +104,11 @@ def _windows(frequent):
                 words, hashes, joined, lang, langs = _words(part)
                 if not len(hashes):
                     continue
-                place = _pair_keys(hashes, lang, langs) & np.uint64(8 * len(bits) - 1)
-                joined &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1) == 1
-                yield _counted(hashes, joined, lang, langs)
+                tags = _tags(hashes, lang, langs)
+                able = _is_set(bits, tags)
+                joined &= able & _is_set(bits, _pair_keys(tags))
+                joined[:-1] &= able[1:]
+                yield _counted(hashes, joined, able, lang, langs)
                 spoken = joined.copy()
                 spoken[1:] |= joined[:-1]
                 spoken = np.flatnonzero(spoken)
@@ -102,11 +117,15 @@ def _windows(frequent):
     return windows
 
 
-def _counted(hashes: np.ndarray, joined: np.ndarray, lang: np.ndarray, langs: pa.Array) -> pa.RecordBatch:
+def _counted(hashes: np.ndarray, joined: np.ndarray, able: np.ndarray, lang: np.ndarray,
+             langs: pa.Array) -> pa.RecordBatch:
+    """The distinct windows with their counts.  Those of words that are not ``able`` to be
+    in a frequent phrase hold padding only and count for the language."""
     n = len(hashes)
-    reach = np.ones(n, dtype=np.int64)
+    hashes = np.where(able, hashes, np.uint64(0))
+    reach = able.astype(np.int64)
     for _ in range(LONGEST - 1):
-        reach[:-1] = np.where(joined[:-1], np.minimum(reach[1:] + 1, LONGEST), 1)
+        reach[:-1] = np.where(joined[:-1], np.minimum(reach[1:] + 1, LONGEST), reach[:-1])
     # A key over the words within reach tells equal windows.
     key = mix(hashes) ^ mix(lang.astype(np.uint64), seed=4)
     for k in range(1, LONGEST):
