@@ -5,10 +5,10 @@ most, padded where the piece ends.  Only these longest windows are counted.  A p
 occurs once for each window that it begins, so ROLLUP gets the counts of all shorter
 phrases by adding up windows with a common beginning.
 
-A frequent phrase holds frequent pairs of neighbours only.  So a first pass counts pairs,
-and a window ends early where a pair is rare; the many windows that occur once thus fall
-together before they are shuffled.  The frequent pairs and their words go to the tasks as
-bits of a hash table of fixed size.  When it fills up, some windows stay longer than they
+A frequent phrase holds frequent pairs and triples of neighbours only.  So passes ahead find
+these, and a window ends early where one is rare; the many windows that occur once thus fall
+together before they are shuffled.  What is frequent goes to the tasks as bits of a hash
+table of fixed size.  When it fills up, some windows stay longer than they
 need to, and no count changes.
 """
 
@@ -30,7 +30,7 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 WORD_BYTES = bytes_except(b" \t" + PIECE_ENDS)
 _ENDS = ~bytes_except(PIECE_ENDS)
 
-# 8 MB of bits for frequent pairs, put together in blocks.
+# 8 MB of bits for frequent pairs and triples, put together in blocks.
 PAIR_BITS = 1 << 26
 BLOCK_BITS = 1 << 15
 
@@ -64,25 +64,48 @@ def _pair_keys(tags: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _triple_keys(tags: np.ndarray) -> np.ndarray:
+    keys = mix(_pair_keys(tags), seed=5)
+    keys[:-2] += tags[2:]
+    return mix(keys)
+
+
+def _next(marks: np.ndarray) -> np.ndarray:
+    """Each word's mark is that of the word after it."""
+    return np.append(marks[1:], False)
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, SLICE_BYTES):
             _, hashes, joined, lang, langs = _words(part)
             keys = _pair_keys(_tags(hashes, lang, langs))[joined]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["pair"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A table of bits: those of all frequent pairs and of their words are set."""
+def _triples(frequent):
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, SLICE_BYTES):
+                _, hashes, joined, lang, langs = _words(part)
+                tags = _tags(hashes, lang, langs)
+                joined &= _is_set(frequent.value, _pair_keys(tags))
+                keys = _triple_keys(tags)[joined & _next(joined)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
+    return triples
+
+
+def _bits(keys: DataFrame, least: int, bits_of: str) -> np.ndarray:
+    """A table with the bits of all keys that occur ``least`` times; ``bits_of`` lists what
+    else is marked for a key."""
     # Spark's bitmaps count from 1 and hold BLOCK_BITS bits each.
-    blocks = stored(texts.sparkSession.sql(
-        """SELECT bitmap_bucket_number(place) - 1 AS block,
-                  bitmap_construct_agg(bitmap_bit_position(place)) AS bits
-           FROM (SELECT ((key ^ shiftrightunsigned(key, 31)) & {last}) + 1 AS place FROM (
-               SELECT explode(array(pair, shiftrightunsigned(pair, 32), pair & 4294967295)) AS key
-               FROM (SELECT pair FROM {pairs} GROUP BY pair HAVING count(1) >= {least})))
-           GROUP BY 1""", pairs=texts.mapInArrow(_pairs, "pair long"), least=least,
-        last=PAIR_BITS - 1), "frequent-pairs")
+    blocks = stored(keys.sparkSession.sql(
+        f"""SELECT bitmap_bucket_number(place) - 1 AS block,
+                   bitmap_construct_agg(bitmap_bit_position(place)) AS bits
+            FROM (SELECT ((mark ^ shiftrightunsigned(mark, 31)) & {{last}}) + 1 AS place FROM (
+                SELECT explode(array({bits_of})) AS mark
+                FROM (SELECT key FROM {{keys}} GROUP BY key HAVING count(1) >= {{least}})))
+            GROUP BY 1""", keys=keys, least=least, last=PAIR_BITS - 1), "frequent-words")
     table = np.zeros((PAIR_BITS // BLOCK_BITS, BLOCK_BITS // 8), dtype=np.uint8)
     # As many rows as the table has, 8 MB in all.
     for block, bits in blocks.collect():
@@ -90,6 +113,14 @@ def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     return table.reshape(-1)
 
 
+def _frequent_neighbours(texts: DataFrame, least: int) -> np.ndarray:
+    """The bits of all frequent pairs, their words, and frequent triples."""
+    pairs = _bits(texts.mapInArrow(_pairs, "key long"), least,
+                  "key, shiftrightunsigned(key, 32), key & 4294967295")
+    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+    return pairs | _bits(texts.mapInArrow(_triples(shared), "key long"), least, "key")
+
+
 def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     place = (keys ^ keys >> np.uint64(31)) & np.uint64(8 * len(bits) - 1)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1) == 1
@@ -106,9 +137,10 @@ def _windows(frequent):
                     continue
                 tags = _tags(hashes, lang, langs)
                 able = _is_set(bits, tags)
-                joined &= able & _is_set(bits, _pair_keys(tags))
-                joined[:-1] &= able[1:]
-                yield _counted(hashes, joined, able, lang, langs)
+                joined &= able & _next(able) & _is_set(bits, _pair_keys(tags))
+                three = joined & _next(joined) & _is_set(bits, _triple_keys(tags))
+                reach = able.astype(np.int64) + joined + three + (three & _next(three))
+                yield _counted(hashes, reach, lang, langs)
                 spoken = joined.copy()
                 spoken[1:] |= joined[:-1]
                 spoken = np.flatnonzero(spoken)
@@ -117,15 +149,12 @@ def _windows(frequent):
     return windows
 
 
-def _counted(hashes: np.ndarray, joined: np.ndarray, able: np.ndarray, lang: np.ndarray,
+def _counted(hashes: np.ndarray, reach: np.ndarray, lang: np.ndarray,
              langs: pa.Array) -> pa.RecordBatch:
-    """The distinct windows with their counts.  Those of words that are not ``able`` to be
-    in a frequent phrase hold padding only and count for the language."""
+    """The distinct windows, of ``reach`` words each, with their counts.  Windows without
+    words, where no frequent phrase can be, count for the language."""
     n = len(hashes)
-    hashes = np.where(able, hashes, np.uint64(0))
-    reach = able.astype(np.int64)
-    for _ in range(LONGEST - 1):
-        reach[:-1] = np.where(joined[:-1], np.minimum(reach[1:] + 1, LONGEST), reach[:-1])
+    hashes = np.where(reach > 0, hashes, np.uint64(0))
     # A key over the words within reach tells equal windows.
     key = mix(hashes) ^ mix(lang.astype(np.uint64), seed=4)
     for k in range(1, LONGEST):
@@ -167,7 +196,7 @@ def find_collocations(docs: DataFrame, least: int = 30, top: int = 2000,
     """
     spark = docs.sparkSession
     texts = docs.selectExpr("coalesce(CAST(lang AS STRING), 'und') AS lang", "CAST(text AS STRING) AS text")
-    frequent = spark.sparkContext.broadcast(_frequent_pairs(texts, least))
+    frequent = spark.sparkContext.broadcast(_frequent_neighbours(texts, least))
     windows = stored(texts.mapInArrow(_windows(frequent), _WINDOWS), "windows")
     # grouping_id has a set bit for every word that is rolled up; a padded word makes no phrase.
     phrases = stored(spark.sql(
