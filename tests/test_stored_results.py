@@ -23,7 +23,8 @@ def test_white_space_survives_export(spark, tmp_path):
 
 def test_replaced_file_changes_the_signature(spark, sf0001, tmp_path):
     folder = tmp_path / "landed"
-    shutil.copytree(sf0001, folder, ignore=lambda d, names: [
+    # Contents only: the given files may be read-only.
+    shutil.copytree(sf0001, folder, copy_function=shutil.copyfile, ignore=lambda d, names: [
         n for n in names if d == sf0001 and not n.startswith("raw_")])
     before = tables.input_signature(spark, str(folder))
     assert before == tables.input_signature(spark, str(folder))
