@@ -12,7 +12,8 @@ its own: the windows that lie about as far apart in the document as in the item.
 Names show by their capitals, so a copy in other letter case has another template.
 Windows of the plain words are joined as well, and most of an item's settle the match.
 A long quote is a match too, whatever share of the item it is: a fixed number of plain
-words in a row, or all words of an item that has fewer.
+words in a row, or all words of an item that has fewer.  It shows as plain windows that
+follow one another in the document as in the item.
 
 Everything is Spark SQL on column expressions.
 """
@@ -30,8 +31,8 @@ from orderlens.llm.storage import stored
 WINDOW = 5
 THRESHOLD = 0.8
 
-# So many plain words of an item in a row make a quote.  The mark keeps the hashes of
-# such runs apart from those of windows.
+# So many plain words of an item in a row make a quote.  Items too short for a window are
+# hashed whole; the mark keeps these hashes apart from those of windows.
 RUN = 13
 RUN_MARK = 0
 
@@ -126,34 +127,51 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
         "item_id", F.explode(_windows("words", window, lambda i: F.slice("words", i, window)))
         .alias("part")).where(F.size(F.filter("part", _is_slot)) <= window // 2)
     plain = items.select("item_id", plain_words(F.col("text")).alias("words"))
-    lengths = plain.select(F.least(F.size("words"), F.lit(RUN)).alias("n")).where("n > 0").distinct()
-    sizes = sorted(r.n for r in lengths.collect())
-    runs = [plain.where(F.size("words") == n if n < RUN else F.size("words") >= n).select(
-        "item_id", F.lit("run").alias("form"),
-        F.explode(_hashes("words", n, F.lit(RUN_MARK))).alias("window")) for n in sizes]
+    # No more sizes than a window has words.
+    sizes = sorted(r.n for r in plain.select(F.size("words").alias("n")).where(
+        f"n BETWEEN 1 AND {window - 1}").distinct().collect())
+    no_place = "CAST(NULL AS INT) AS item_place", "CAST(NULL AS INT) AS in_row"
     wanted = stored(reduce(DataFrame.unionByName, [
-        shingles.select("item_id", F.lit("template").alias("form"), F.xxhash64("part").alias("window")),
+        shingles.select("item_id", F.xxhash64("part").alias("window")).distinct().selectExpr(
+            "item_id", "'template' AS form", "window", *no_place),
         plain.select("item_id", F.lit("plain").alias("form"),
-                     F.explode(_hashes("words", window)).alias("window")),
-        *runs]).distinct(), "item-windows")
+                     (F.least(F.size("words"), F.lit(RUN)) - (window - 1)).alias("in_row"),
+                     F.posexplode(_hashes("words", window)).alias("item_place", "window")).distinct(),
+        *(plain.where(F.size("words") == n).select(
+            "item_id", F.explode(_hashes("words", n, F.lit(RUN_MARK))).alias("window")).distinct().selectExpr(
+            "item_id", "'run' AS form", "window", *no_place) for n in sizes)]), "item-windows")
     probe = F.broadcast(wanted) if wanted.count() <= BROADCAST_WINDOWS else wanted
     rows = keyed(docs)
     found = rows.select("doc_id", "text_key", template_words(F.col("text")).alias("words"),
                         plain_words(F.col("text")).alias("plain")).select(
-        "doc_id", "text_key", F.explode(F.array_distinct(F.concat(
-            _hashes("words", window), _hashes("plain", window),
-            *(_hashes("plain", n, F.lit(RUN_MARK)) for n in sizes)))).alias("window"))
+        "doc_id", "text_key", _hashes("words", window).alias("templates"), F.concat(
+            _hashes("plain", window), *(_hashes("plain", n, F.lit(RUN_MARK)) for n in sizes)).alias("plain")
+    ).select("doc_id", "text_key", F.size("templates").alias("n_templates"),
+             F.posexplode(F.concat("templates", "plain")).alias("place", "window"))
+    hits = stored(found.join(probe, "window").selectExpr(
+        "doc_id", "text_key", "item_id", "form", "window", "in_row",
+        "IF(form = 'plain' AND place >= n_templates, place - n_templates, NULL) AS place", "item_place"), "hits")
     matches = stored(spark.sql(
-        f"""SELECT {KEYS}, item_id, coalesce(max(IF(form = 'run', NULL, n / total)), 1D) AS share,
+        f"""WITH totals AS (SELECT item_id, form, count(DISTINCT window) AS total FROM {{wanted}}
+                            GROUP BY item_id, form),
+            -- Neighbours keep their distance from their rank.
+            quotes AS (
+                SELECT DISTINCT {KEYS}, item_id FROM (
+                    SELECT *, place - dense_rank() OVER (
+                        PARTITION BY {KEYS}, item_id, place - item_place ORDER BY place) AS stretch
+                    FROM {{hits}} WHERE place IS NOT NULL)
+                GROUP BY {KEYS}, item_id, place - item_place, stretch
+                HAVING count(DISTINCT place) >= any_value(in_row)),
+            counted AS (
+                SELECT {KEYS}, item_id, form, n, total FROM (
+                    SELECT {KEYS}, item_id, form, count(DISTINCT window) AS n FROM {{hits}}
+                    GROUP BY {KEYS}, item_id, form) JOIN totals USING (item_id, form)
+                UNION ALL SELECT {KEYS}, item_id, 'run', 0, 1 FROM quotes)
+            SELECT {KEYS}, item_id, coalesce(max(IF(form = 'run', NULL, n / total)), 1D) AS share,
                    bool_or(form = 'run' OR form = 'plain' AND n >= {{threshold}} * total) AS verbatim
-            FROM (
-                SELECT {KEYS}, item_id, form, count(DISTINCT window) AS n FROM {{hits}}
-                GROUP BY {KEYS}, item_id, form)
-            JOIN (SELECT item_id, form, count(1) AS total FROM {{wanted}} GROUP BY item_id, form)
-            USING (item_id, form)
-            GROUP BY {KEYS}, item_id
+            FROM counted GROUP BY {KEYS}, item_id
             HAVING bool_or(form = 'run' OR n >= {{threshold}} * total)""",
-        hits=found.join(probe, "window"), wanted=wanted, threshold=threshold), "matches")
+        hits=hits, wanted=wanted, threshold=threshold), "matches")
     candidates = matches.where("NOT verbatim").drop("verbatim")
     texts = spark.sql(
         f"""SELECT DISTINCT r.doc_id, r.text_key, r.text FROM {{rows}} r
