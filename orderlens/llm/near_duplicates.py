@@ -241,19 +241,23 @@ def _links_in_groups(texts: DataFrame, groups: DataFrame, words: int, percent: i
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """``docs``, same columns, with one row of each near-duplicate component.
 
-    That is the row with the smallest doc_id; of repeated rows one stays.  Rows without
-    doc_id all stay.
+    That is the row with the smallest doc_id, NULL last; of repeated rows one stays.  Rows are
+    told apart by more than their doc_id, so different texts that share one all stay.
     """
     spark = docs.sparkSession
-    dropped = stored(near_duplicates(docs, words, threshold).where("NOT kept")
-                     .select("doc_id").distinct(), "dropped")
     columns = ", ".join(f"`{c}`" for c in docs.columns)
+    rows = stored(docs.selectExpr(f"struct({columns}) AS row", "monotonically_increasing_id() AS id"),
+                  "numbered")
+    grouped = stored(near_duplicates(rows.selectExpr("id AS doc_id", "row.text AS text"), words, threshold)
+                     .where("NOT kept").selectExpr("doc_id AS id", "component_id"), "copies")
+    members = stored(spark.sql(
+        """SELECT g.id, component_id, CAST(r.row.doc_id AS LONG) AS doc_id FROM {rows} r JOIN (
+               SELECT id, component_id FROM {grouped}
+               UNION SELECT component_id, component_id FROM {grouped}) g ON r.id = g.id""",
+        rows=rows, grouped=grouped), "members")
     return spark.sql(
-        f"""SELECT row.* FROM (
-                SELECT r.row, row_number() OVER (
-                    PARTITION BY r.doc_id, IF(r.doc_id IS NULL, spread, 0) ORDER BY size) AS copy
-                FROM (SELECT struct({columns}) AS row, CAST(doc_id AS LONG) AS doc_id,
-                             length(text) AS size, monotonically_increasing_id() AS spread
-                      FROM {{docs}}) r
-                LEFT ANTI JOIN {{dropped}} d ON r.doc_id = d.doc_id)
-            WHERE copy = 1""", docs=docs, dropped=dropped)
+        """WITH firsts AS (SELECT component_id, min(struct(doc_id IS NULL, doc_id, id)) AS first
+                           FROM {members} GROUP BY component_id)
+           SELECT row.* FROM {rows} r LEFT ANTI JOIN (
+               SELECT id FROM {members} JOIN firsts USING (component_id) WHERE id <> first.id) d
+           ON r.id = d.id""", rows=rows, members=members)

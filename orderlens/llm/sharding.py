@@ -106,7 +106,7 @@ def minimax_cuts(ends: DataFrame, shards: int) -> list[int]:
     return known.cuts(known.capacity(shards, False), shards, False)
 
 
-def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 16, shuffle: int | None = None) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, with its shard and place there.
 
     ``docs`` needs ``doc_id`` and ``text``.  A row's ``size`` is the UTF-8 length of
@@ -114,6 +114,9 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     NULL texts among themselves too.  Groups stand in the order of their smallest
     doc_id, and the largest shard is as small as this order allows.
 
+    With ``shuffle``, a seed, the groups stand in random order instead, and so do the rows of a
+    shard, equal texts included.  Each shard then has about the same share of every source.
+
     Adds ``size``, ``shard`` (from 0) and ``slot`` (from 0 in each shard, without
     gaps).  Repeated rows get slots of their own.  Meant for up to about a thousand
     shards, as the summary of group ends grows with their square.
@@ -123,9 +126,10 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     counted = spark.sql(
         f"SELECT {KEYS}, sum(size) AS bytes, count(1) AS n FROM {{rows}} GROUP BY {KEYS}",
         rows=rows)
+    lead = "min(doc_id)" if shuffle is None else f"xxhash64({int(shuffle)}, text_key)"
     grouped = stored(spark.sql(
         f"""SELECT lead, {KEYS}, bytes, n FROM {{counted}} c JOIN (
-                SELECT text_key, min(doc_id) AS lead FROM {{counted}} GROUP BY text_key)
+                SELECT text_key, {lead} AS lead FROM {{counted}} GROUP BY text_key)
             USING (text_key)""", counted=stored(counted, "document-sizes")), "text-groups")
     placed = stored(prefix_sums(grouped, [], ["lead", "text_key", "doc_id"], ["bytes", "n"]),
                     "placed")
@@ -135,6 +139,8 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     inner = ", ".join(f"{c}L" for c in cuts[:-1])
     dealt = placed.selectExpr(
         "*", f"size(filter(CAST(array({inner}) AS array<long>), c -> c <= bytes_before)) AS shard")
+    if shuffle is not None:
+        return _shuffled(rows, dealt, int(shuffle))
     firsts = dealt.groupBy("shard").agg(F.min("n_before").alias("first"))
     return spark.sql(
         f"""WITH slots AS (
@@ -144,3 +150,17 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
             SELECT row, c.size, shard, slot + copy AS slot FROM copies c
             JOIN slots s ON c.doc_id <=> s.doc_id AND c.text_key = s.text_key""",
         dealt=dealt, firsts=firsts, rows=rows)
+
+
+def _shuffled(rows: DataFrame, dealt: DataFrame, seed: int) -> DataFrame:
+    """The rows with their shards, and random places there."""
+    spark = rows.sparkSession
+    single = spark.sql(
+        f"""SELECT {KEYS}, shard, copy, 1L AS one, xxhash64({seed}, doc_id, text_key, copy) AS place
+            FROM {{dealt}} LATERAL VIEW explode(sequence(1L, n)) AS copy""", dealt=dealt)
+    slots = prefix_sums(single, ["shard"], ["place", "doc_id", "text_key", "copy"], ["one"])
+    return spark.sql(
+        f"""SELECT row, c.size, shard, one_before AS slot FROM (
+                SELECT *, row_number() OVER (PARTITION BY {KEYS} ORDER BY size) AS copy FROM {{rows}}) c
+            JOIN {{slots}} s ON c.doc_id <=> s.doc_id AND c.text_key = s.text_key AND c.copy = s.copy""",
+        rows=rows, slots=slots)
