@@ -18,6 +18,8 @@ from orderlens.llm.quality_rules import keep_good_documents
 from orderlens.llm.sharding import shard_documents
 from orderlens.llm.storage import stored
 
+SEED = 1
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
@@ -40,8 +42,18 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document with its shard and its place there."""
-    return shard_documents(docs).select("row.*", "size", "shard", "slot")
+    """Every document with its size in bytes, its shard and its place there.
+
+    Shards and places are random, so that each shard keeps the mix of sources.  Where ``docs``
+    has a column of the same name, the new one gets an underscore in front.
+    """
+    names = []
+    for name in ("size", "shard", "slot"):
+        while name.lower() in {c.lower() for c in docs.columns}:
+            name = "_" + name
+        names.append(name)
+    return shard_documents(docs, shuffle=SEED).selectExpr(
+        "row.*", *(f"{old} AS {new}" for old, new in zip(("size", "shard", "slot"), names)))
 
 
 STAGES = [
