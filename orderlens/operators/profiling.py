@@ -15,6 +15,8 @@ from orderlens.functions.ranking import quantiles_from_ranked, ranked_values
 from orderlens.operators.cleaning import any_missing_sql
 
 SCORE = "average_review_score"
+# Values that a quantile sketch keeps at its top level: ranks are off by about 0.2 %.
+SKETCH_SIZE = 2000
 # Descriptive text columns of the clean table (ids excluded).
 DESCRIPTIVE_STRING_COLUMNS = [
     "order_status", "customer_city", "customer_state", "payment_type",
@@ -101,7 +103,7 @@ def complete_case_loss(features: DataFrame, target: str = SCORE) -> DataFrame:
 
 
 def _whiskers(ranked: DataFrame, quartiles: DataFrame) -> DataFrame:
-    """Whiskers and outlier counts from distinct-value counts and per-feature quartiles.
+    """Whiskers and outlier counts from counted values and per-feature quartiles.
 
     The quartile table has one row per feature, so it is broadcast.
     """
@@ -137,26 +139,50 @@ def box_stats(df: DataFrame, columns: list) -> DataFrame:
     return _whiskers(ranked, quartiles)
 
 
-def approx_box_stats(df: DataFrame, columns: list, accuracy: int = 10000) -> DataFrame:
-    """Box statistics with approximate quartiles, for inputs too large for exact ones.
+def quantile_sketches(df: DataFrame, columns: list, k: int = SKETCH_SIZE) -> DataFrame:
+    """One quantile sketch per column: ``feature`` and ``sketch`` (binary, about 12 ``k`` bytes).
 
-    Quartiles come from one ``percentile_approx`` pass (relative rank error
-    1/accuracy, values taken from the column); whiskers and outliers follow
-    exactly from them in a second pass over per-value counts.
+    All columns are read in one pass.  Store the result of each load; ``merge_sketches``
+    then describes all loads together without reading their rows again.  NULL values
+    are left out, and a column without values has an empty sketch.
     """
-    approx = ", ".join(
-        f"percentile_approx(CAST({ident(c)} AS DOUBLE), array(0.25D, 0.5D, 0.75D), {accuracy})"
-        f" AS `a{i}`" for i, c in enumerate(columns))
-    stack = ", ".join(f"{sql_str(c)}, `a{i}`" for i, c in enumerate(columns))
-    quartiles = _sql(df, f"""
+    aggs = ", ".join(f"kll_sketch_agg_double(CAST({ident(c)} AS DOUBLE), {int(k)}) AS `s{i}`"
+                     for i, c in enumerate(columns))
+    stack = ", ".join(f"{sql_str(c)}, `s{i}`" for i, c in enumerate(columns))
+    return _sql(df, f"SELECT stack({len(columns)}, {stack}) AS (feature, sketch) "
+                    f"FROM (SELECT {aggs} FROM {{t}})", t=df)
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per feature from the sketches of several loads."""
+    return _sql(sketches, "SELECT feature, kll_merge_agg_double(sketch) AS sketch "
+                          "FROM {s} GROUP BY feature", s=sketches)
+
+
+def sketch_quartiles(sketches: DataFrame) -> DataFrame:
+    """``q1``, ``median`` and ``q3`` of each feature that has values."""
+    return _sql(sketches, """
         SELECT feature, qs[0] AS q1, qs[1] AS median, qs[2] AS q3
-        FROM (SELECT {approx} FROM {{t}})
-        LATERAL VIEW stack({len(columns)}, {stack}) s AS feature, qs
-    """, t=df)
-    counts = _sql(df, "SELECT feature, value, count(1) AS cnt FROM {t} "
-                      "WHERE value IS NOT NULL GROUP BY feature, value",
+        FROM (SELECT feature,
+                     CASE WHEN kll_sketch_get_n_double(sketch) > 0 THEN
+                          kll_sketch_get_quantile_double(sketch, array(0.25D, 0.5D, 0.75D)) END AS qs
+              FROM {s})
+        WHERE qs IS NOT NULL
+    """, s=sketches)
+
+
+def approx_box_stats(df: DataFrame, columns: list, sketches: DataFrame | None = None) -> DataFrame:
+    """Box statistics with approximate quartiles, for inputs too large for exact ones.
+
+    Quartiles are values of the column, read from ``sketches`` (by default made from
+    ``df``).  Whiskers and outliers follow exactly from them in a second pass, summed up
+    in each task, so neither pass shuffles more than a row per task and feature.
+    """
+    if sketches is None:
+        sketches = quantile_sketches(df, columns)
+    values = _sql(df, "SELECT feature, value, 1L AS cnt FROM {t} WHERE value IS NOT NULL",
                   t=long_numeric(df, columns))
-    return _whiskers(counts, quartiles)
+    return _whiskers(values, sketch_quartiles(sketches))
 
 
 def describe_columns(df: DataFrame, columns: list) -> DataFrame:

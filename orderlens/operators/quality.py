@@ -90,6 +90,12 @@ DECLARED_CHECKS = [
 ]
 
 
+def checked_columns(model: str, checks=DECLARED_CHECKS) -> list:
+    """The columns of ``model`` that the checks read."""
+    return sorted({col for name, _, col, _, _ in checks if name == model}
+                  | {key for *_, parent, key in checks if parent == model})
+
+
 def quality_report(tables: dict, checks=DECLARED_CHECKS) -> DataFrame:
     """One row per check: model, column_name, check_name, failures, passed.
 

@@ -101,12 +101,14 @@ def gold_quality_tests(spark: SparkSession, data_dir: str,
                        report_db: str | None = None) -> DataFrame:
     """Run the 35 declared checks over staging and gold; store and return the report.
 
-    The gold tables are stored first, so the checks read rows and do not rebuild them.
+    The checked columns of the gold tables are stored first, so that the checks read rows
+    and do not rebuild the tables.
     The report is written whether or not checks fail.
     """
     staged = staged_tables(spark, data_dir)
     tables = dict(staged)
-    tables.update((name, reusable(df)) for name, df in build_gold(spark, staged).items())
+    tables.update((name, reusable(df.select(*quality.checked_columns(name))))
+                  for name, df in build_gold(spark, staged).items())
     report = quality.quality_report(tables)
     return table_overwrite(report, layer_name("analysis", report_db), "quality_report")
 

@@ -55,6 +55,31 @@ def test_box_stats_whiskers_and_outliers(spark):
     assert row.outliers == len(vals) - len(inside)
 
 
+def test_approx_box_stats_from_sketches_of_two_loads(spark):
+    loads = [spark.sql(f"""SELECT CAST(IF(id % 3 = 0, 7, pmod(hash(id), 5000)) AS INT) AS x,
+                                  IF(id % 10 = 0, NULL, CAST(id * id AS DOUBLE)) AS y,
+                                  CAST(NULL AS DOUBLE) AS empty
+                           FROM range({a}, {b})""") for a, b in ((0, 30000), (30000, 40000))]
+    both, columns = loads[0].union(loads[1]), ["x", "y", "empty"]
+    stored = [profiling.quantile_sketches(part, columns) for part in loads]
+    merged = profiling.merge_sketches(stored[0].union(stored[1]))
+    frame = both.toPandas()
+    for got in (profiling.approx_box_stats(both, columns),
+                profiling.approx_box_stats(both, columns, merged)):
+        rows = {r.feature: r for r in got.collect()}
+        assert set(rows) == {"x", "y"}
+        for name, r in rows.items():
+            vals = np.sort(frame[name].dropna().to_numpy(dtype=float))
+            for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+                low, high = np.searchsorted(vals, q, "left"), np.searchsorted(vals, q, "right")
+                assert low < high
+                assert low - 0.01 * len(vals) <= p * len(vals) <= high + 0.01 * len(vals)
+            low, high = r.q1 - 1.5 * r.iqr, r.q3 + 1.5 * r.iqr
+            inside = vals[(vals >= low) & (vals <= high)]
+            assert (r.lower_whisker, r.upper_whisker) == (inside[0], inside[-1])
+            assert r.outliers == len(vals) - len(inside)
+
+
 def test_anova_known_example(spark):
     rows = [(v, g) for g, vs in (("a", (1, 2, 3)), ("b", (2, 3, 4)), ("c", (3, 4, 5)))
             for v in vs]
