@@ -77,9 +77,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix by source weights takes."""
+    """How many words of each document a mix by source weights takes, and into which shards."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents")).selectExpr(
-        "row.doc_id", "size", "source_size", "target", "size * size(places) AS taken")
+        "row.doc_id", "size", "source_size", "target", "size * size(places) AS taken",
+        "places.shard AS shards")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

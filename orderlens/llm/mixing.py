@@ -2,7 +2,7 @@
 
 Each source gets a target number of words.  Its documents, in a fixed random order,
 are taken whole: all of them as many times as the target allows, and then those
-that fill the rest.  The copies taken are numbered in that order and cut into blocks.
+that fill the rest, with a few exchanges where few documents leave a gap.  The copies taken are numbered in that order and cut into blocks.
 
 The tree decides which output shard gets how many blocks of each source.  It starts
 with all quotas and halves the shards again and again; each half draws its blocks
@@ -29,6 +29,8 @@ BLOCK_DOCS = 16
 MOST_BLOCKS = 100_000_000
 # How often the gap that whole documents leave is filled with smaller ones.
 FILL_ROUNDS = 3
+# How often a source then exchanges a document for one that fits its target better.
+EXCHANGE_ROUNDS = 6
 
 
 def mixing_targets(sizes: list[int], weights: tuple = WEIGHTS, share: float = SHARE,
@@ -139,11 +141,55 @@ def _fill(docs: DataFrame) -> DataFrame:
     extra = done[0]
     for more in done[1:]:
         extra = extra.unionByName(more)
-    return spark.sql(
-        f"""SELECT d.*, passes + IF(e.key IS NULL, 0, 1) AS copies FROM {{docs}} d
+    filled = stored(spark.sql(
+        f"""SELECT d.*, e.key IS NOT NULL AS chosen FROM {{docs}} d
             LEFT JOIN (SELECT number, {KEYS}, key FROM {{extra}}) e
             ON d.number = e.number AND d.doc_id <=> e.doc_id AND d.text_key = e.text_key""",
-        docs=docs, extra=extra)
+        docs=docs, extra=extra), "filled")
+    return spark.sql(
+        """SELECT f.*, passes + IF(chosen = (x.number IS NULL), 1, 0) AS copies FROM {filled} f
+           LEFT JOIN {exchanged} x
+           ON f.number = x.number AND f.doc_id <=> x.doc_id AND f.text_key = x.text_key""",
+        filled=filled, exchanged=_exchanges(filled))
+
+
+def _exchanges(filled: DataFrame) -> DataFrame:
+    """The documents whose choice is to be turned round, so that sources meet their targets.
+
+    In each round a source takes one document more, one less, or one in place of another,
+    whichever brings it closest to its target.  Only sizes matter for that, so one document
+    stands for all of its source, size and choice; a source has few rows here, whatever its
+    number of documents.  Sorted by size, with the missing words added to chosen ones, the
+    best partner of a document is its neighbour.
+    """
+    spark = filled.sparkSession
+    state = spark.sql(
+        """WITH sizes AS (
+               SELECT number, size, chosen, min(struct(doc_id, text_key)) AS doc,
+                      sum(size) AS total, first(gap) AS gap
+               FROM {filled} WHERE size > 0 GROUP BY number, size, chosen),
+           nothing AS (
+               SELECT number, 0L AS size, explode(array(true, false)) AS chosen, NULL AS doc,
+                      0L AS total, gap
+               FROM (SELECT number, first(gap) AS gap FROM sizes GROUP BY number))
+           SELECT number, doc, chosen, struct(size, chosen) AS id,
+                  gap - sum(IF(chosen, total, 0)) OVER (PARTITION BY number) AS missing
+           FROM (SELECT * FROM sizes UNION ALL SELECT * FROM nothing)""", filled=filled)
+    near = "last_value(IF(chosen, id, NULL), true) OVER (PARTITION BY number ORDER BY at {}, chosen DESC)"
+    pair = "IF(chosen OR {0} IS NULL, NULL, struct(abs(missing - id.size + {0}.size) AS off, id AS new, {0} AS old))"
+    for _ in range(EXCHANGE_ROUNDS):
+        state = spark.sql(
+            f"""WITH placed AS (SELECT *, id.size + IF(chosen, missing, 0) AS at FROM {{state}}),
+                paired AS (SELECT *, {near.format("")} AS below, {near.format("DESC")} AS above
+                           FROM placed),
+                best AS (SELECT *, min(least({pair.format("below")}, {pair.format("above")}))
+                                   OVER (PARTITION BY number) AS best FROM paired),
+                judged AS (SELECT *, coalesce(best.off + 1 <= abs(missing), false) AS better FROM best)
+                SELECT number, doc, id,
+                       chosen <> (better AND doc IS NOT NULL AND id IN (best.new, best.old)) AS chosen,
+                       missing - IF(better, best.new.size - best.old.size, 0) AS missing
+                FROM judged""", state=state)
+    return stored(state.where("chosen <> id.chosen").selectExpr("number", "doc.*"), "exchanged")
 
 
 def _deal(taken: DataFrame, sources: int, shards: int, seed: int) -> DataFrame:

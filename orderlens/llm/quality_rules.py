@@ -17,12 +17,16 @@ GAPS = GAP + "+"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 8
 
-# The commonest function words of English, Spanish, French and German.
-STOP_WORDS = (
-    "the of and to in is that for it as was with be by on not from this are or an at "
-    "de la el en que los del las un una por con se y no al es "
-    "le et les des du est dans pour pas qui sur par "
-    "der die und den von zu das mit sich ist dem ein eine auf").split()
+# The commonest function words per language.
+STOP_WORDS = {
+    "en": "the of and to in is that for it as was with be by on not from this are or an at",
+    "es": "de la el en que los del las un una por con se y no al es",
+    "fr": "le et les des du est dans pour pas qui sur par de la en que un une se",
+    "de": "der die und den von zu das mit sich ist dem ein eine auf",
+}
+# Texts mix languages, so each language's words count in all of them, also capitalised.
+COUNTED_STOP_WORDS = sorted({form for words in STOP_WORDS.values() for word in words.split()
+                             for form in (word, word.capitalize(), word.upper())})
 
 
 @dataclass(frozen=True)
@@ -72,12 +76,15 @@ def _repeat_words(windows: Column) -> Column:
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` as a struct column ``row``, with the counts that rules refer to.
 
+    ``n_stop_words`` is NULL unless the column ``lang`` names a language that has a list.
     The steps are separate projections because each reads the arrays of the one
     before several times.
     """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     split = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        F.lower(F.substring_index(lang, "-", 1)).isin(*STOP_WORDS).alias("listed"),
         F.array_remove(F.split(whole, GAPS), "").alias("words"),
         F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         F.regexp_count(whole, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
@@ -88,7 +95,8 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.when(F.col("listed"), F.size(F.filter(
+            "words", lambda w: w.isin(COUNTED_STOP_WORDS))).cast("long")).alias("n_stop_words"),
         F.when(last > 0, F.transform(
             F.sequence(F.lit(1), last),
             lambda i: F.xxhash64(F.slice("words", i, REPEAT_WORDS)))).alias("windows"))
@@ -113,7 +121,8 @@ def judge_quality(docs: DataFrame, base: tuple = BASE_RULES,
 
     Adds ``base_failed`` (a base rule is broken), ``broken`` (names of all broken
     rules) and ``kept`` (none is).  A NULL text counts as an empty one and so fails
-    for its length.  Ratios over zero words or lines break no rule.
+    for its length.  Ratios over zero words or lines break no rule, and neither do stop
+    words in a language without a list.
     """
     counted = with_counts(docs).withColumn("100 * n_repeat_words", 100 * F.col("n_repeat_words"))
     names = [F.when(r.broken(), F.lit(r.name)) for r in (*base, *rules)]

@@ -66,6 +66,8 @@ class RuleIndex:
     def find(self, candidates: list[str]) -> list[str | None]:
         """The verdict of each candidate that is a rule."""
         found: list[str | None] = [None] * len(candidates)
+        if not candidates:
+            return found
         texts = [c.encode() for c in candidates]
         digests = np.array([xxh64_intdigest(t) for t in texts], dtype=np.uint64)
         files = (digests % np.uint64(len(self.files))).astype(np.int64)
@@ -89,8 +91,9 @@ def build_rule_index(rules: DataFrame) -> tuple[str, int, list[tuple[int, int]]]
     """Write the list's files into the shared folder.
 
     ``rules`` has ``rule`` and ``verdict`` (``allow`` or ``block``).  Returns the folder, the
-    number of files and the list's shapes (labels of the host, length of the path).  A rule given with both verdicts blocks.  NULL rules, and those
-    without host or path, are left out.
+    number of files and the list's shapes (labels of the host, length of the path).  A rule
+    given with both verdicts blocks.  NULL rules, and those without host or path, are left
+    out; an empty list has no files.
     """
     spark = rules.sparkSession
     folder = scratch_path(spark, "url-rules")
@@ -102,7 +105,7 @@ def build_rule_index(rules: DataFrame) -> tuple[str, int, list[tuple[int, int]]]
         """SELECT DISTINCT size(split(split_part(rule, '/', 1), '[.]')) AS labels,
                   length(rule) - length(split_part(rule, '/', 1)) AS path FROM {listed}""",
         listed=listed).collect()
-    files = max(1, -(-listed.count() // RULES_PER_FILE))
+    files = -(-listed.count() // RULES_PER_FILE)
     listed.mapInArrow(_digests(files), "entry string, digest string, file long").groupBy(
         "file").applyInArrow(_write_file(folder), "file long").collect()
     return folder, files, [(s.labels, s.path) for s in shapes]
@@ -124,7 +127,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``pages`` needs ``page_id`` and ``url``; see ``build_rule_index`` for ``rules``.  Returns
     one row per input row: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.  The
     longest fitting rule decides, of two equally long ones that with the longer host.
-    Without a rule, ``rule`` is NULL and the verdict ``default``.
+    Without a rule, ``rule`` is NULL and the verdict ``default``; so it is for every page if
+    the list is empty.  A NULL URL, or one without ``://``, has an empty host and fits no rule.
     """
     folder, files, shapes = build_rule_index(rules)
 

@@ -141,6 +141,22 @@ def test_mix_meets_its_targets(docs):
     assert max(r.n for r in plan) <= 2
 
 
+def test_no_exchange_brings_a_small_source_closer_to_its_target(spark):
+    draw = random.Random(8)
+    rows = [(i, "w " * int(draw.paretovariate(0.8) * 20), f"s{i % 9}") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.plan_mix(docs).selectExpr(
+        "row.source", "size", "source_size", "target", "size(places) AS n").collect()
+    for source in {r.source for r in plan}:
+        own = [r for r in plan if r.source == source]
+        passes = int(own[0].target // own[0].source_size)
+        missing = own[0].target - sum(r.size * r.n for r in own)
+        taken = [0] + [r.size for r in own if r.n > passes]
+        others = [0] + [r.size for r in own if r.n == passes < 2]
+        assert all(abs(missing - new + old) > abs(missing) - 1 for new in others for old in taken)
+        assert {r.n for r in own} <= {passes, min(passes + 1, 2)}
+
+
 def test_benchmark_items_with_other_values(spark):
     item = ("A farmer named Ostrava sold 35 eggs on market day and kept 12 eggs for the family "
             "before Ostrava walked 5 km back to the old farm")
@@ -236,6 +252,49 @@ def test_url_rules(spark):
     assert [r.verdict for r in got] == ["block", "allow", "allow", "block", "allow", "allow", "allow"]
 
 
+def test_url_rules_against_all_rules(spark):
+    draw = random.Random(4)
+    hosts = ["org", "a.org", "b.a.org", "xa.org", "com", "a.com", ""]
+    paths = ["/", "/e", "/en/", "/en/1", "/é/x", "/en/1/2"]
+    rules = {draw.choice(hosts[:6]) + draw.choice(paths): draw.choice(["allow", "block"]) for _ in range(14)}
+    urls = [f"http://{h}{p}{end}" for h in hosts for p in ["", *paths] for end in ("", "?/en/1", "#x")] * 2
+    listed = spark.createDataFrame(list(rules.items()), "rule string, verdict string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for given, table in ((rules, listed), ({}, listed.limit(0))):
+        expected = []
+        for url in urls:
+            host, slash, path = re.split("[?#]", url[7:])[0].partition("/")
+            fits = [(len(r), r.index("/"), r) for r in given if (slash + path).startswith(r[r.index("/"):])
+                    and ("." + host).endswith("." + r[:r.index("/")])]
+            rule = max(fits)[2] if fits else None
+            expected.append((rule, given.get(rule, "allow")))
+        got = url_rules.judge_urls(pages, table).orderBy("page_id").collect()
+        assert [(r.rule, r.verdict) for r in got] == expected
+    assert url_rules.judge_urls(pages.limit(0), listed).count() == 0
+
+
+def test_quality_verdicts(spark):
+    draw = random.Random(6)
+    plain = ["river", "house", "market", "window", "garden", "yellow", "winter", "always"]
+    english = " ".join(draw.choices(plain + ["The", "of", "and"], k=80))
+    names = " ".join(draw.choices(plain, k=80))
+    russian = " ".join(draw.choices("река дом рынок окно сад зима всегда опять".split(), k=80))
+    rows = [(english, "en", []), (names, "en", ["stop words"]), (names, "EN-gb", ["stop words"]),
+            (russian, "ru", []), (russian, None, []), (" ".join(plain), "en", ["too short"]),
+            (english + " #" * 20 + " |<>", "en", ["symbols"]),
+            ((" ".join(plain) + "\n") * 5, "ru", ["repeated passages", "repeated lines"]),
+            (None, "en", ["too short"])]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang, _) in enumerate(rows)],
+                                 "doc_id long, text string, lang string")
+    got = quality_rules.judge_quality(docs).orderBy("row.doc_id").collect()
+    assert [r.broken for r in got] == [broken for *_, broken in rows]
+    assert [r.kept for r in got] == [not broken for *_, broken in rows]
+    assert [r.base_failed for r in got] == [
+        bool({"too short", "repeated passages"} & set(broken)) for *_, broken in rows]
+    assert [r.n_symbols for r in got] == [sum(c in "#*$%&|<>" for c in t or "") for t, *_ in rows]
+    assert quality_rules.judge_quality(docs.drop("lang")).where("kept").count() == 5
+
+
 def test_quality_scores_on_held_out_rows(spark):
     draw = random.Random(1)
     good = [(i, " ".join(draw.choices(["the", "river", "was", "calm", "again"], k=60)) + ".", 1)
