@@ -58,13 +58,10 @@ def round_score(df: DataFrame, col: str = SCORE) -> DataFrame:
 def clean_features(features: DataFrame) -> DataFrame:
     """The 52-column clean table: complete scored orders, integer score, sentiment.
 
-    One filter and one projection; no shuffle.
+    Spark joins the steps to one filter and one projection; no shuffle.
     """
-    cols = features.columns
-    complete = features.where(f"NOT ({any_missing_sql(features)})")
-    return complete.selectExpr(
-        *[f"CAST(bround({SCORE}) AS INT) AS {SCORE}" if c == SCORE else ident(c) for c in cols],
-        f"{sentiment_sql(f'CAST(bround({SCORE}) AS INT)')} AS review_sentiment")
+    complete = drop_incomplete_rows(drop_missing_target(features))
+    return round_score(complete).selectExpr("*", f"{sentiment_sql()} AS review_sentiment")
 
 
 # Columns that identify an order or record its outcome timeline; they are not

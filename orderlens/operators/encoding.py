@@ -138,18 +138,24 @@ def ordered_target_encode_train(train: DataFrame, col: str = TARGET_ENCODED_COLU
 
     Rows are ordered by a seeded hash (ties by key); a row gets
     (sum of earlier labels + prior) / (earlier rows + 1), so its own label
-    never leaks into its value.
+    never leaks into its value.  Repeated rows of one key and category share a
+    place in the order, and a value.
+
+    Only category, key and label are ordered and stored; the other columns join after.
     """
-    y = ident(label)
-    prepared = train.selectExpr("*", f"{seeded_hash_sql(key, seed)} AS _h", "1L AS _one",
-                                f"CAST({y} AS DOUBLE) AS _y")
-    ranked = prefix_sums(prepared, [col], ["_h", key], ["_one", "_y"])
+    c, y, k = ident(col), ident(label), ident(key)
+    places = _sql(train, f"""
+        SELECT {c}, {k}, {seeded_hash_sql(key, seed)} AS _h, count(1) AS _rows,
+               coalesce(sum(CAST({y} AS DOUBLE)), 0D) AS _y
+        FROM {{t}} GROUP BY {c}, {k}
+    """, t=train)
+    ranked = prefix_sums(places, [col], ["_h", key], ["_rows", "_y"])
     return _sql(ranked, f"""
-        WITH prior AS (SELECT avg(_y) AS prior FROM {{ranked}})
-        SELECT /*+ BROADCAST(p) */ {', '.join('r.' + ident(c) for c in train.columns)},
-               (r._y_before + p.prior) / (r._one_before + 1) AS {ident(out)}
-        FROM {{ranked}} r CROSS JOIN prior p
-    """, ranked=ranked)
+        WITH prior AS (SELECT avg(CAST({y} AS DOUBLE)) AS prior FROM {{t}})
+        SELECT /*+ BROADCAST(p) */ t.*,
+               (r._y_before + p.prior) / (r._rows_before + 1) AS {ident(out)}
+        FROM {{t}} t JOIN {{ranked}} r ON t.{k} <=> r.{k} AND t.{c} <=> r.{c} CROSS JOIN prior p
+    """, t=train, ranked=ranked)
 
 
 def target_encoding_table(train: DataFrame, test: DataFrame, col: str = TARGET_ENCODED_COLUMN,

@@ -66,7 +66,7 @@ def table_overwrite(df: DataFrame, database: str, table: str) -> DataFrame:
     (df.write.mode("overwrite").format("parquet").option("path", location)
      .saveAsTable(name))
     spark.sql(f"REFRESH TABLE {name}")
-    return spark.table(name)
+    return table_scan(spark, name)
 
 
 def table_append(df: DataFrame, database: str, table: str) -> DataFrame:
@@ -81,7 +81,7 @@ def table_append(df: DataFrame, database: str, table: str) -> DataFrame:
     df.write.mode("append").parquet(location)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_sql_literal(location)}")
     spark.sql(f"REFRESH TABLE {name}")
-    return spark.table(name)
+    return table_scan(spark, name)
 
 
 def _sql_literal(text: str) -> str:
@@ -116,7 +116,7 @@ def publish_staging_views(spark: SparkSession, sources: dict, silver: str | None
     for view, (raw_table, _) in STAGING_SPEC.items():
         name = qualified(db, view)
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {staging_view_sql(view, sources[raw_table])}")
-        out[view] = spark.table(name)
+        out[view] = table_scan(spark, name)
     return out
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from orderlens.operators import encoding, insights, profiling, screening
+from orderlens.operators.staging import STAGING_SPEC
 from orderlens.plans import warehouse_jobs
 
 
@@ -83,3 +86,58 @@ def test_star_schema_holds_every_order_and_item(spark, sf0001):
     for table, landed in (("fct_orders", "raw_orders"), ("fct_order_items", "raw_order_items")):
         assert stored[table] == spark.read.parquet(f"{sf0001}/{landed}.parquet").count()
     assert spark.catalog.databaseExists("gold_check")
+
+
+def test_staging_views_keep_rows_and_type_columns(spark, tmp_path):
+    text = {"string": "007", "double": "1.50", "int": "3", "timestamp_ntz": "2018-01-02 03:04:05"}
+    for source, columns in STAGING_SPEC.values():
+        landed = [text[kind] for _, kind in columns]
+        missing = [("", "NULL", "null", None)[i % 4] for i in range(len(columns))]
+        spark.createDataFrame(
+            [(*landed, "x"), (*landed, "x"), (*missing, "x")],
+            ", ".join(f"{name} string" for name, _ in columns) + ", more string",
+        ).write.parquet(f"{tmp_path}/{source}.parquet")
+    profile = warehouse_jobs.silver_staging(spark, str(tmp_path), silver="silver_typed").collect()
+    assert len(profile) == sum(len(columns) for _, columns in STAGING_SPEC.values())
+    assert {r.non_null_rows for r in profile} == {2}
+    types = {(r.view_name, r.column_name): r.data_type for r in profile}
+    assert types["stg_orders", "order_approved_at"] == "timestamp_ntz"
+    assert types["stg_order_items", "order_item_id"] == "int"
+    assert types["stg_order_reviews", "review_score"] == "double"
+    sellers = spark.table("silver_typed.stg_sellers")
+    assert sellers.count() == 3
+    assert sellers.first().seller_zip_code_prefix == "007"
+
+
+def test_screening_report_of_two_classes(spark):
+    cells = [("red", "Positive", 8), ("red", "Negative", 2),
+             ("blue", "Positive", 3), ("blue", "Negative", 7)]
+    rows = [(colour, "same", i + len(colour), 1, 5 if mood == "Positive" else 1, mood)
+            for colour, mood, n in cells for i in range(n)]
+    df = spark.createDataFrame(rows, "colour string, flat string, x int, fixed int, "
+                                     "average_review_score int, review_sentiment string")
+    got = {(r.feature, r.test): r for r in screening.feature_screening_report(
+        df, ["x", "fixed"], ["colour", "flat"]).collect()}
+    assert len(got) == 2 * 4 + 2 * 2
+    chi = got["colour", "chi_square"]
+    # n (ad - bc)^2 over the product of the margins, without a correction.
+    assert chi.statistic == pytest.approx(20 * (8 * 7 - 2 * 3) ** 2 / (10 * 10 * 11 * 9))
+    assert chi.p_value == pytest.approx(math.erfc(math.sqrt(chi.statistic / 2)))
+    assert chi.label == "Moderate"
+    for constant in (("fixed", "pearson"), ("fixed", "spearman"), ("fixed", "anova"),
+                     ("flat", "chi_square")):
+        assert (got[constant].statistic, got[constant].label) == (None, None)
+    assert got["flat", "mutual_information"].statistic == 0
+    assert got["fixed", "mutual_information"].statistic == 0
+
+
+def test_ordered_encoding_of_repeated_and_missing_keys(spark):
+    rows = [("a", "x", 1), ("a", "x", 0), ("b", "x", 1), (None, None, 1)]
+    df = spark.createDataFrame(rows, "order_id string, customer_city string, label int")
+    encoded = encoding.ordered_target_encode_train(df).collect()
+    values = {k: [r.city_encoded for r in encoded if r.order_id == k] for k in ("a", "b", None)}
+    mean = 3 / 4
+    assert values[None] == [mean]
+    a_first = {"a": [mean, mean], "b": [pytest.approx((1 + mean) / 3)], None: [mean]}
+    b_first = {"a": [pytest.approx((1 + mean) / 2)] * 2, "b": [mean], None: [mean]}
+    assert values in (a_first, b_first)
