@@ -68,6 +68,21 @@ def test_assembled_features_keep_their_places(spark):
         "a": [2.0, 0.0, 1.0, 0.5], "b": [3.0, 0.0, 0.0, 0.25], "c": [4.0, 0.0, 0.0, 1.0]}
 
 
+def test_a_row_looks_up_each_column_once_however_many_indicators(spark, capsys):
+    levels = spark.createDataFrame(
+        [("colour", "blue", 1), ("colour", "red", 2), ("size", "l", 3), ("size", "m", 4), ("size", "s", 5)],
+        "column_name string, level string, position int")
+    df = spark.createDataFrame([("a", "blue", "m"), ("b", "m", "s"), ("c", None, "l")],
+                               "id string, colour string, size string").selectExpr("*", "0.5D AS city")
+    out = encoding.assemble_features(df, ["city"], levels, key="id", encoded="city", columns=["colour", "size"])
+    assert {r.id: list(r.features)[1:-1] for r in out.collect()} == {
+        "a": [1, 0, 0, 1, 0], "b": [0, 0, 0, 0, 1], "c": [0, 0, 1, 0, 0]}
+    # A lookup inside a lambda runs again for every indicator of the row.
+    out.explain(True)
+    plan = capsys.readouterr().out
+    assert "map_from_entries" in plan and "lambda" not in plan
+
+
 def test_drivers_rank_the_planted_one_first(spark):
     planted, *others = insights.DRIVER_FEATURES
     clean = spark.range(200).selectExpr(
