@@ -9,6 +9,7 @@ import pytest
 from orderlens.functions import distributions
 from orderlens.operators import cleaning, features, marts, staging
 from orderlens.functions.nulls import normalize_null_tokens
+from orderlens.plans.tables import staged_tables
 
 
 def ts(text):
@@ -206,3 +207,15 @@ def test_leakage_columns_leave_features_and_label(spark, sf0001):
         "order_status", "customer_city", "customer_state", "payment_type",
         "dominant_product_category_english", "most_expensive_product_category_english",
         "order_season"]
+
+
+def test_orders_are_joined_with_their_own_columns_only(spark, sf0001):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        df = features.order_features(staged_tables(spark, sf0001))
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    above, below = plan.split("Join", 1)
+    for column in ("order_year", "order_season", "delivery_delayed_days"):
+        assert f"AS {column}#" in above and f"AS {column}#" not in below
