@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from orderlens.operators import encoding, insights, profiling, screening
 from orderlens.operators.staging import STAGING_SPEC
@@ -156,3 +157,23 @@ def test_ordered_encoding_of_repeated_and_missing_keys(spark):
     a_first = {"a": [mean, mean], "b": [pytest.approx((1 + mean) / 3)], None: [mean]}
     b_first = {"a": [pytest.approx((1 + mean) / 2)] * 2, "b": [mean], None: [mean]}
     assert values in (a_first, b_first)
+
+
+def test_driver_forest_keeps_split_statistics_small(spark, monkeypatch):
+    budgets = []
+    fit = RandomForestRegressor.fit
+
+    def recorded(self, data):
+        budgets.append(self.getMaxMemoryInMB())
+        return fit(self, data)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recorded)
+    rows = [(float(i % 7), float(i % 5), float(i % 3), i % 4, float(i), i % 7 // 2 + 1) for i in range(60)]
+    clean = spark.createDataFrame(rows, ", ".join(
+        f"{c} double" if c != "total_products" else f"{c} int" for c in insights.DRIVER_FEATURES)
+        + ", average_review_score int")
+    got = insights.satisfaction_drivers(clean, num_trees=4, max_depth=5).collect()
+    # Each running task holds this much, so four tasks stay within a few GB.
+    assert budgets == [256]
+    assert got[0].feature == "delivery_delayed_days"
+    assert sum(r.importance for r in got) == pytest.approx(1)
