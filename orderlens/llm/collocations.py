@@ -34,7 +34,11 @@ _ENDS = ~bytes_except(PIECE_ENDS)
 PAIR_BITS = 1 << 26
 BLOCK_BITS = 1 << 15
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+# So many rows of a task's slices are held to add up equal windows.
+HELD_ROWS = 1 << 20
+# Rows that go to Spark at once, as it copies each batch whole.
+SENT_ROWS = 1 << 16
 
 _WINDOWS = "lang string, w1 long, w2 long, w3 long, w4 long, n long, word string"
 
@@ -126,8 +130,36 @@ def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1) == 1
 
 
+def _merged(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with ``n`` added up over equal ones.  When ``HELD_ROWS`` are held and most
+    of them differ, they go on, so memory stays bounded."""
+    names = ["lang", "w1", "w2", "w3", "w4", "n", "word"]
+    keys = [name for name in names if name != "n"]
+
+    def merge(held: list) -> pa.Table:
+        sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return pa.table([sums["n_sum" if name == "n" else name] for name in names], names)
+
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += part.num_rows
+        if rows >= HELD_ROWS:
+            held = merge(held).to_batches(SENT_ROWS)
+            rows = sum(batch.num_rows for batch in held)
+            if rows >= HELD_ROWS // 2:
+                yield from held
+                held, rows = [], 0
+            # Arrow keeps freed memory for later, which the rest of the executor may need.
+            pa.default_memory_pool().release_unused()
+    if held:
+        yield from merge(held).to_batches(SENT_ROWS)
+        held.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def _windows(frequent):
-    """Counts of the padded windows of each slice; rows with ``word`` spell a hash out."""
+    """Counts of the padded windows of a task's texts; rows with ``word`` spell a hash out."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent.value
         for batch in batches:
@@ -146,7 +178,7 @@ def _windows(frequent):
                 spoken = np.flatnonzero(spoken)
                 distinct, at = np.unique(hashes[spoken], return_index=True)
                 yield _spelled(words, spoken[at], distinct)
-    return windows
+    return lambda batches: _merged(windows(batches))
 
 
 def _counted(hashes: np.ndarray, reach: np.ndarray, lang: np.ndarray,

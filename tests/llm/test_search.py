@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -160,3 +161,14 @@ def test_words_with_equal_sums_of_bytes_have_different_hashes():
     texts = [one, one.translate(str.maketrans("ab", "ba")), one[:-1], "a", "aa", "a\0", "abcdefgh", "abcdefgh\0"]
     hashes = split_words(pa.array(texts)).hashes()
     assert len(set(hashes.tolist())) == len(texts)
+
+
+@pytest.mark.parametrize("held", [1 << 20, 16])
+def test_a_task_adds_up_equal_windows_of_all_its_texts(monkeypatch, held):
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 20)
+    monkeypatch.setattr(collocations, "HELD_ROWS", held)
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 50, "text": ["red green blue"] * 50})
+    every_bit = SimpleNamespace(value=np.full(collocations.PAIR_BITS // 8, 255, np.uint8))
+    rows = pa.Table.from_batches(collocations._windows(every_bit)(iter([texts]))).to_pylist()
+    assert sorted(r["n"] for r in rows if r["word"] is None) == [50, 50, 50]
+    assert sorted(r["word"] for r in rows if r["word"]) == ["blue", "green", "red"]
