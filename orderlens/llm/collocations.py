@@ -36,7 +36,9 @@ BLOCK_BITS = 1 << 15
 
 SLICE_BYTES = 1 << 20
 # So many rows of a task's slices are held to add up equal windows.
-HELD_ROWS = 1 << 20
+HELD_ROWS = 1 << 21
+# So many parts of the input, at most, are counted by one task.
+PARTS_PER_TASK = 8
 # Rows that go to Spark at once, as it copies each batch whole.
 SENT_ROWS = 1 << 16
 
@@ -158,6 +160,15 @@ def _merged(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
 
 
+def _in_larger_parts(texts: DataFrame) -> DataFrame:
+    """The same rows in fewer parts, while all cores stay busy.
+
+    Every task has its own sums of the frequent windows, so fewer tasks leave fewer rows.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(cores * max(1, -(-texts.rdd.getNumPartitions() // (cores * PARTS_PER_TASK))))
+
+
 def _windows(frequent):
     """Counts of the padded windows of a task's texts; rows with ``word`` spell a hash out."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +240,7 @@ def find_collocations(docs: DataFrame, least: int = 30, top: int = 2000,
     spark = docs.sparkSession
     texts = docs.selectExpr("coalesce(CAST(lang AS STRING), 'und') AS lang", "CAST(text AS STRING) AS text")
     frequent = spark.sparkContext.broadcast(_frequent_neighbours(texts, least))
-    windows = stored(texts.mapInArrow(_windows(frequent), _WINDOWS), "windows")
+    windows = stored(_in_larger_parts(texts).mapInArrow(_windows(frequent), _WINDOWS), "windows")
     # grouping_id has a set bit for every word that is rolled up; a padded word makes no phrase.
     phrases = stored(spark.sql(
         """SELECT lang, filter(array(w1, w2, w3, w4), w -> w IS NOT NULL) AS words, f

@@ -172,3 +172,15 @@ def test_a_task_adds_up_equal_windows_of_all_its_texts(monkeypatch, held):
     rows = pa.Table.from_batches(collocations._windows(every_bit)(iter([texts]))).to_pylist()
     assert sorted(r["n"] for r in rows if r["word"] is None) == [50, 50, 50]
     assert sorted(r["word"] for r in rows if r["word"]) == ["blue", "green", "red"]
+
+
+def test_equal_windows_of_many_parts_are_added_up_before_they_are_stored(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(collocations, "stored", lambda df, name: kept.setdefault(name, df.localCheckpoint())
+                        if name == "windows" else df.localCheckpoint())
+    texts = spark.range(0, 640, 1, 64).selectExpr("'en' AS lang", "'red green blue' AS text")
+    found = collocations.find_collocations(texts, 30).collect()
+    assert [(r.phrase, r.a) for r in found] == [("red green blue", 640)]
+    counts = [r.n for r in kept["windows"].where("n IS NOT NULL").collect()]
+    assert sum(counts) == 3 * 640
+    assert len(counts) <= 3 * 64 // collocations.PARTS_PER_TASK
